@@ -54,11 +54,9 @@ def with_tiers(scored: DataFrame, cutoffs: dict, p: str = "p") -> DataFrame:
     })
 
 
-ALERT_ORDER = [F.col("Prob_Churn").desc(), F.col("N_Cliente").asc_nulls_last(), F.col("row_seq").asc()]
-
-
 def alert_list(scored: DataFrame) -> DataFrame:
     """Rows in the two highest tiers, with rank 1..n by probability (highest
     first), then customer key, then sheet row."""
     alerts = scored.filter(F.col("Nivel_Riesgo").isin(*config.ALERT_TIERS))
-    return global_rank(alerts, ALERT_ORDER, "rank")
+    order = [F.col("Prob_Churn").desc(), F.col("N_Cliente").asc_nulls_last(), F.col("row_seq").asc()]
+    return global_rank(alerts, order, "rank")

@@ -42,7 +42,18 @@ class ChurnRun:
         self.solver = solver
         self.exact_quantiles = exact_quantiles
         self.steps = steps
-        self._lock = threading.RLock()
+        self._held: list[DataFrame] = []
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        out = materialize(df)
+        self._held.append(out)
+        return out
+
+    def release(self) -> None:
+        """Frees the materialised intermediate tables of this run."""
+        for df in self._held:
+            df.unpersist()
+        self._held.clear()
 
     # ------------------------------------------------------------ features
     @cached_property
@@ -53,7 +64,7 @@ class ChurnRun:
     @cached_property
     def unfilled(self) -> DataFrame:
         check_metric_presence(self.responses)
-        return materialize(features.unfilled_features(self.tables, self.responses))
+        return self._keep(features.unfilled_features(self.tables, self.responses))
 
     @cached_property
     def medians(self) -> dict[str, tuple[float | None, int]]:
@@ -75,7 +86,7 @@ class ChurnRun:
 
     @cached_property
     def design(self) -> DataFrame:
-        return materialize(model.model_input_matrix(self.model_input, self.stats))
+        return self._keep(model.model_input_matrix(self.model_input, self.stats))
 
     @cached_property
     def weights(self) -> np.ndarray:
@@ -90,7 +101,7 @@ class ChurnRun:
         as literals, so scoring is a narrow projection of the feature table."""
         p = model.probability(model.standardized_terms(self.stats), self.weights)
         scored = self.features.withColumn("p", p)
-        return materialize(scored.withColumn("Prob_Churn", pct1(F.col("p"))))
+        return self._keep(scored.withColumn("Prob_Churn", pct1(F.col("p"))))
 
     @cached_property
     def cutoffs(self) -> dict:
@@ -107,12 +118,13 @@ class ChurnRun:
 
     @cached_property
     def alerts(self) -> DataFrame:
-        return risk.alert_list(self.scored)
+        """Alert rows (two highest tiers) with their global rank."""
+        return risk.alert_list(self.churn_scores())
 
     # ------------------------------------------------------------ evaluation
     @cached_property
     def sample(self) -> DataFrame:
-        return materialize(evaluation.evaluation_sample(self.scored))
+        return self._keep(evaluation.evaluation_sample(self.scored))
 
     @cached_property
     def metrics(self) -> dict:
@@ -126,10 +138,14 @@ _RUNS: dict[tuple, ChurnRun] = {}
 _RUNS_LOCK = threading.Lock()
 
 
+def _key(spark: SparkSession, root: str, fmt: str, solver: str, exact_quantiles: bool) -> tuple:
+    return (id(spark), spark.sparkContext.applicationId, root, fmt, solver, exact_quantiles)
+
+
 def run_for(spark: SparkSession, root: str, fmt: str = "parquet", solver: str = "fixed_step",
             exact_quantiles: bool = True) -> ChurnRun:
     """The cached run for this session and source snapshot."""
-    key = (id(spark), spark.sparkContext.applicationId, root, fmt, solver, exact_quantiles)
+    key = _key(spark, root, fmt, solver, exact_quantiles)
     with _RUNS_LOCK:
         run = _RUNS.get(key)
         if run is None:
@@ -139,6 +155,13 @@ def run_for(spark: SparkSession, root: str, fmt: str = "parquet", solver: str =
         return run
 
 
+def register_run(run: ChurnRun, root: str, fmt: str = "parquet") -> ChurnRun:
+    """Makes `run` the cached run for its session and root (for runs built by hand)."""
+    with _RUNS_LOCK:
+        _RUNS[_key(run.spark, root, fmt, run.solver, run.exact_quantiles)] = run
+    return run
+
+
 def forget_runs() -> None:
     """Drops every cached run (for example after the source tables changed)."""
     with _RUNS_LOCK:

@@ -41,3 +41,21 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def scratch_dir(spark, purpose: str) -> str:
+    """A new folder for job outputs that have no caller-given location.
+
+    It lives under the cluster's shared checkpoint folder. Only a local-mode
+    session without one falls back to a fresh folder on this machine.
+    """
+    import tempfile
+    import uuid
+
+    base = checkpoint_dir(spark)
+    if base:
+        return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    master = spark.sparkContext.master
+    if master.startswith("local"):
+        return tempfile.mkdtemp(prefix=f"{purpose}-")
+    raise ValueError("no output folder given and spark.checkpoint.dir is not set")
