@@ -152,8 +152,8 @@ def fit_fixed_step(design: DataFrame, members=config.MEMBERS,
 
 # ---------------------------------------------------------------- converged
 
-def fit_converged(design: DataFrame, members=config.MEMBERS, max_iter: int = 500,
-                  tol: float = 1e-12) -> np.ndarray:
+def fit_converged(design: DataFrame, members=config.MEMBERS, max_iter: int = 1000,
+                  tol: float = 1e-10) -> np.ndarray:
     """Weights minimising each member's penalised objective (MLlib L-BFGS).
 
     MLlib minimises Σw·logloss/Σw + regParam/2·‖β‖², so regParam = 2λ; the

@@ -191,6 +191,11 @@ def alert_name_search(spark: SparkSession, root: str, pattern: str = "") -> Data
     return reports.alert_name_search(run_for(spark, root).alerts, pattern)
 
 
+def top_alerts(spark: SparkSession, root: str, pattern: str = "") -> DataFrame:
+    """The first eight alerts after the company-name search (segment ignored)."""
+    return reports.top_alerts(run_for(spark, root).alerts, pattern)
+
+
 def top_customers(spark: SparkSession, root: str, segment: str = config.ALL_SEGMENTS,
                   tiers=config.ALERT_TIERS) -> DataFrame:
     """The 100 highest-risk customers after the segment and tier filters."""

@@ -140,8 +140,11 @@ def received_tables(spark: SparkSession, out_root: str, columns: dict[str, list[
 
 def refresh_stream(spark: SparkSession, source_root: str, out_root: str, checkpoint: str,
                    fmt: str = "parquet", available_now: bool = False,
-                   every: str = "30 seconds") -> StreamingQuery:
-    """Starts the continuous refresh; returns the running query."""
+                   every: str = "30 seconds", run_options: dict | None = None) -> StreamingQuery:
+    """Starts the continuous refresh; returns the running query.
+
+    `run_options` are passed to each batch's ChurnRun (solver, schedule).
+    """
     columns = {t: list(spark.read.format(fmt).load(src.table_path(
         source_root, src.find_table(spark, source_root, t, fmt)[0], fmt)).columns) for t in SHEETS}
 
@@ -152,7 +155,7 @@ def refresh_stream(spark: SparkSession, source_root: str, out_root: str, checkpo
             return
         tables = src.tables_from_frames(received["Clientes"], received["Interacciones"],
                                         received["Encuestas"], received["Preguntas"], received["Respuestas"])
-        run = ChurnRun(spark, tables)
+        run = ChurnRun(spark, tables, **(run_options or {}))
         ts = _dt.datetime.now(_dt.timezone.utc)
         publish_run(run, out_root, f"batch-{batch_id:012d}", ts)
         run.release()
