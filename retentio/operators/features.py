@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from retentio import config
 from retentio.functions.columns import to_number
 from retentio.operators import profiles
+from retentio.operators.joins import left_join
 from retentio.operators.quantiles import approx_medians, exact_medians
 from retentio.operators.responses import responses_conformed
 from retentio.sources.tables import SourceTables
@@ -66,15 +67,16 @@ def unfilled_features(tables: SourceTables, responses: DataFrame | None = None)
     nps_cols = [F.when(F.col("_NPS_rows") > 0, F.col(c)).alias(c) for c in config.NPS_COLUMNS]
     csat_cols = [F.when(F.col("_CSAT_rows") > 0, F.col(c)).alias(c) for c in config.CSAT_COLUMNS]
     sat = sat.select("N_Cliente", *nps_cols, *csat_cols)
-    out = base.join(sat, "N_Cliente", "left")
+    rights, fallbacks = [sat], {}
     if has_interaction_sources(tables.interacciones):
-        out = out.join(profiles.interaction_profile(tables.interacciones), "N_Cliente", "left")
+        rights.append(profiles.interaction_profile(tables.interacciones))
     else:
-        out = out.withColumns({c: F.lit(0.0) for c in config.INTERACTION_COLUMNS})
+        fallbacks.update({c: F.lit(0.0) for c in config.INTERACTION_COLUMNS})
     if has_survey_sources(tables.encuestas):
-        out = out.join(profiles.survey_response_rate(tables.encuestas), "N_Cliente", "left")
+        rights.append(profiles.survey_response_rate(tables.encuestas))
     else:
-        out = out.withColumn("Tasa_Respuesta", F.lit(config.DEFAULT_RESPONSE_RATE))
+        fallbacks["Tasa_Respuesta"] = F.lit(config.DEFAULT_RESPONSE_RATE)
+    out = left_join(base, rights, "N_Cliente").withColumns(fallbacks)
     return out.select(*config.FEATURE_TABLE_COLUMNS)
 
 

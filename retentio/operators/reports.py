@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from retentio import config
 from retentio.functions.columns import (count_where, is_pre_churn, normalize_stage, pct1,
                                         segment_filter, tier_filter, to_number, utc_month)
+from retentio.operators.joins import left_join
 
 
 def churn_rate(scored: DataFrame) -> DataFrame:
@@ -200,9 +201,9 @@ def customer_360(scored: DataFrame, interacciones: DataFrame, encuestas: DataFra
 
     out = scored.select("row_seq", "N_Cliente", "Razon_Social", "Segmento", "Churn",
                         "Prob_Churn", "Nivel_Riesgo")
-    out = out.join(per_key(interacciones, "n_interactions", "last_interaction_at"), "N_Cliente", "left")
-    out = out.join(per_key(encuestas, "n_surveys"), "N_Cliente", "left")
-    out = out.join(per_key(respuestas, "n_answers", "last_answer_at"), "N_Cliente", "left")
+    out = left_join(out, [per_key(interacciones, "n_interactions", "last_interaction_at"),
+                          per_key(encuestas, "n_surveys"),
+                          per_key(respuestas, "n_answers", "last_answer_at")], "N_Cliente")
     return out.select(
         "row_seq", "N_Cliente", "Razon_Social", "Segmento", "Churn", "Prob_Churn", "Nivel_Riesgo",
         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_interactions", "n_surveys", "n_answers")],

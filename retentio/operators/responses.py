@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from retentio import config
 from retentio.functions.columns import count_where, is_pre_churn, normalize_stage, to_number
+from retentio.operators.joins import left_join
 from retentio.session import bounded_broadcast
 from retentio.sources.tables import SourceTables
 
@@ -81,9 +82,8 @@ def responses_conformed(tables: SourceTables) -> DataFrame:
             raise DerivationError("cannot derive Etapa for the answers")
         stages = (e.filter(F.col("ID_Encuesta").isNotNull())
                   .groupBy("ID_Encuesta")
-                  .agg(F.max_by("Etapa", "row_seq").alias("Etapa"))
-                  .withColumnRenamed("ID_Encuesta", "_sid"))
-        r = r.join(stages, r["ID_Encuesta"] == stages["_sid"], "left").drop("_sid")
+                  .agg(F.max_by("Etapa", "row_seq").alias("Etapa")))
+        r = left_join(r, stages, "ID_Encuesta")
     stage = normalize_stage(F.col("Etapa"))
     score = to_number(F.col("Respuesta"))
     optional = {c: (F.col(c) if c in r.columns else F.lit(None).cast("long"))

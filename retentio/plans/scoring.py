@@ -49,6 +49,13 @@ class ChurnRun:
         self._held.append(out)
         return out
 
+    def share_inputs(self, other: "ChurnRun") -> None:
+        """Reuses another run's features and design matrix (same snapshot,
+        different solver), so only the fit and what follows are recomputed."""
+        for name in ("responses", "unfilled", "medians", "features", "model_input", "stats", "design"):
+            if name in other.__dict__:
+                self.__dict__[name] = other.__dict__[name]
+
     def release(self) -> None:
         """Frees the materialised intermediate tables of this run."""
         for df in self._held:
@@ -149,8 +156,12 @@ def run_for(spark: SparkSession, root: str, fmt: str = "parquet", solver: str =
     with _RUNS_LOCK:
         run = _RUNS.get(key)
         if run is None:
-            run = ChurnRun(spark, load_tables(spark, root, fmt), solver=solver,
-                           exact_quantiles=exact_quantiles)
+            sibling = next((r for k, r in _RUNS.items()
+                            if k[:4] == key[:4] and k[5] == exact_quantiles), None)
+            tables = sibling.tables if sibling else load_tables(spark, root, fmt)
+            run = ChurnRun(spark, tables, solver=solver, exact_quantiles=exact_quantiles)
+            if sibling is not None:
+                run.share_inputs(sibling)
             _RUNS[key] = run
         return run
 
