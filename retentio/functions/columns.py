@@ -110,3 +110,36 @@ def utc_month(ts: Column | str) -> Column:
     """UTC calendar month 'yyyy-MM' of a timestamp."""
     day = utc_day(ts)
     return F.format_string("%04d-%02d", F.year(day), F.month(day))
+
+
+# Label styles of the report cards: integer counts with thousands separators,
+# plain decimals, and percentages (optionally from a fraction).
+MEASURE_STYLES = ("count", "dec1", "dec3", "pct0", "pct1", "fraction_pct1")
+
+
+def format_measure(x: Column | str, style: str) -> Column:
+    """A number as report text; rounding is half-to-even, as in the labels shown."""
+    x = col_of(x)
+
+    def plain(v, digits):
+        return F.regexp_replace(F.format_number(v, digits), ",", "")
+
+    if style == "count":
+        return F.format_number(x, 0)
+    if style == "dec1":
+        return plain(x, 1)
+    if style == "dec3":
+        return plain(x, 3)
+    if style == "pct0":
+        return F.concat(plain(x, 0), F.lit("%"))
+    if style == "pct1":
+        return F.concat(plain(x, 1), F.lit("%"))
+    if style == "fraction_pct1":
+        return F.concat(plain(x * F.lit(100.0), 1), F.lit("%"))
+    raise ValueError(f"unknown style {style!r}; expected one of {MEASURE_STYLES}")
+
+
+def run_stamp(ts) -> tuple[Column, Column]:
+    """(run date 'dd/MM/yyyy', sync time 'HH:mm:ss') of a given run time."""
+    t = F.lit(ts).cast("timestamp")
+    return F.date_format(t, "dd/MM/yyyy"), F.date_format(t, "HH:mm:ss")

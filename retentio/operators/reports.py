@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from retentio import config
 from retentio.functions.columns import (count_where, is_pre_churn, normalize_stage, pct1,
-                                        segment_filter, tier_filter, to_number, utc_month)
+                                        format_measure, run_stamp, segment_filter, tier_filter,
+                                        to_number, utc_month)
 from retentio.operators.joins import left_join
 
 
@@ -153,9 +154,48 @@ def top_customers(scored: DataFrame, segment: str = config.ALL_SEGMENTS, tiers=c
     return top.withColumn("pos", F.row_number().over(Window.orderBy(*top_order())))
 
 
+# Column labels of the alert table shown to users.
+ALERT_TABLE_LABELS = {
+    "Razon_Social": "Empresa",
+    "Segmento": "Segmento",
+    "Prob_Churn": "Prob. Churn",
+    "NPS_Minimo": "NPS Mín.",
+    "CSAT_Minimo": "CSAT Mín.",
+    "Nivel_Riesgo": "Riesgo",
+    "Accion_Corta": "Acción",
+}
+
+
+def alert_table(alerts: DataFrame) -> DataFrame:
+    """The alert columns users see, under their display labels (those present);
+    labels with a dot need backticks when referred to by name."""
+    return alerts.select(*[F.col(c).alias(label) for c, label in ALERT_TABLE_LABELS.items()
+                           if c in alerts.columns])
+
+
 def top_alerts(alerts: DataFrame, pattern: str | None = None, k: int = config.TOP_ALERTS) -> DataFrame:
-    """The first k alerts after the name search."""
-    return alert_name_search(alerts, pattern).orderBy("rank").limit(k)
+    """The first k alerts after the name search, as the labelled alert table plus rank."""
+    top = alert_name_search(alerts, pattern).orderBy("rank").limit(k)
+    labelled = [F.col(c).alias(label) for c, label in ALERT_TABLE_LABELS.items() if c in top.columns]
+    return top.select(*labelled, "rank")
+
+
+def portfolio_headline(scored: DataFrame, metrics: dict, run_ts) -> DataFrame:
+    """The headline labels of the portfolio view and digest, formatted for display."""
+    run_date, sync_time = run_stamp(run_ts)
+    counts = scored.agg(
+        F.count(F.lit(1)).alias("n"),
+        count_where(F.col("Nivel_Riesgo").isin(*config.ALERT_TIERS)).alias("alerts"),
+        count_where(F.col("Nivel_Riesgo") == config.TIERS[0]).alias("critical"),
+        (F.avg("Churn") * F.lit(100.0)).alias("churn"))
+    return counts.select(
+        run_date.alias("run_date"), sync_time.alias("sync_time"),
+        format_measure("n", "count").alias("customers"),
+        format_measure("alerts", "count").alias("alerts"),
+        format_measure("critical", "count").alias("critical"),
+        format_measure("churn", "pct1").alias("churn_rate"),
+        format_measure(F.lit(float(metrics["auc"])), "dec3").alias("auc"),
+        format_measure(F.lit(float(metrics["rec"])), "fraction_pct1").alias("recall"))
 
 
 def segment_tier_matrix(scored: DataFrame) -> DataFrame:

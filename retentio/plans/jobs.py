@@ -270,6 +270,13 @@ def alert_digest(spark: SparkSession, root: str, run_ts: _dt.datetime | None = N
     return reports.alert_digest(run.scored, run.metrics, ts)
 
 
+def portfolio_headline(spark: SparkSession, root: str, run_ts: _dt.datetime | None = None) -> DataFrame:
+    """Formatted headline labels: run date, sync time, customers, alerts, churn rate, AUC, recall."""
+    run = run_for(spark, root)
+    ts = run_ts or _dt.datetime.now(_dt.timezone.utc)
+    return reports.portfolio_headline(run.scored, run.metrics, ts)
+
+
 def customer_360(spark: SparkSession, root: str) -> DataFrame:
     """Risk plus raw activity volumes and latest contact times per customer row."""
     run = run_for(spark, root)

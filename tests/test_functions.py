@@ -34,3 +34,20 @@ def test_stage_map(spark):
 def test_pct1_rounds_half_to_even(spark, num, den, want):
     got = spark.range(1).select(pct1(F.lit(num) / F.lit(den))).first()[0]
     assert got == want
+
+
+@pytest.mark.parametrize("value,style,want", [
+    (2545, "count", f"{2545:,}"), (1234567, "count", f"{1234567:,}"), (29.43, "pct1", "29.4%"),
+    (62.5, "pct0", f"{62.5:.0f}%"), (0.71692, "dec3", "0.717"), (0.9255, "fraction_pct1", f"{0.9255:.1%}"),
+    (7.25, "dec1", f"{7.25:.1f}"), (0.125, "fraction_pct1", f"{0.125:.1%}")])
+def test_format_measure_matches_python_labels(spark, value, style, want):
+    from retentio.functions.columns import format_measure
+    got = spark.range(1).select(format_measure(F.lit(float(value)), style)).first()[0]
+    assert got == want
+
+
+def test_run_stamp(spark):
+    import datetime as dt
+    from retentio.functions.columns import run_stamp
+    d, t = run_stamp(dt.datetime(2027, 1, 9, 3, 4, 5))
+    assert tuple(spark.range(1).select(d, t).first()) == ("09/01/2027", "03:04:05")

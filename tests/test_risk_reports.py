@@ -70,3 +70,15 @@ def test_histogram_edges(spark):
     tiered = risk.with_tiers(df, risk.risk_cutoffs(df))
     bins = {r["bin"]: r["n"] for r in reports.risk_histogram(tiered).groupBy("bin").agg(F.sum("n").alias("n")).collect()}
     assert bins == {1: 2, 2: 1, 21: 1, 40: 1}
+
+
+def test_top_alerts_labels_and_cut(spark):
+    rows = [(i, f"Empresa {i}", "PYME", 90.0 - i, 3.0, 2.0, "CRÍTICO", "Contacto inmediato", i + 1)
+            for i in range(12)]
+    alerts = spark.createDataFrame(rows, "row_seq bigint, Razon_Social string, Segmento string, "
+                                         "Prob_Churn double, NPS_Minimo double, CSAT_Minimo double, "
+                                         "Nivel_Riesgo string, Accion_Corta string, rank int")
+    top = reports.top_alerts(alerts, "empresa 1")
+    assert top.columns == ["Empresa", "Segmento", "Prob. Churn", "NPS Mín.", "CSAT Mín.", "Riesgo", "Acción", "rank"]
+    assert [r["Empresa"] for r in top.collect()] == ["Empresa 1", "Empresa 10", "Empresa 11"]
+    assert reports.top_alerts(alerts).count() == 8
