@@ -19,6 +19,19 @@ from retentio.functions.columns import (count_where, is_pre_churn, normalize_sta
 from retentio.operators.joins import left_join
 
 
+def _stage_frame(spark, stages, name: str) -> DataFrame:
+    """A fixed frame of stages, so a report lists every stage even without rows."""
+    return spark.createDataFrame([(i, s) for i, s in enumerate(stages)], f"_ord int, {name} string")
+
+
+def _on_stages(spark, per_stage: DataFrame, stages, name: str, zero_cols=()) -> DataFrame:
+    frame = _stage_frame(spark, stages, name)
+    # The grouped side has at most one row per stage: a bounded broadcast.
+    out = frame.join(F.broadcast(per_stage), name, "left")
+    fills = {c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in zero_cols}
+    return out.withColumns(fills).orderBy("_ord").drop("_ord")
+
+
 def churn_rate(scored: DataFrame) -> DataFrame:
     return scored.agg(
         (F.avg("Churn") * F.lit(100.0)).alias("churn_rate"),
@@ -256,12 +269,14 @@ def incident_sla_by_stage(interacciones: DataFrame) -> DataFrame:
     hours = to_number(F.col("Tiempo_Resolucion_Horas"))
     rows = (interacciones.select(stage.alias("stage"), hours.alias("hours"))
             .filter(is_pre_churn(F.col("stage"))))
-    return rows.groupBy("stage").agg(
+    per_stage = rows.groupBy("stage").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count("hours").alias("n_hours"),
         F.avg("hours").alias("mean_hours"),
         F.max("hours").alias("max_hours"),
         pct1(count_where(F.col("hours") > config.SLA_HOURS) / F.count(F.lit(1))).alias("pct_over_sla"))
+    return _on_stages(interacciones.sparkSession, per_stage, config.PRE_CHURN_STAGES, "stage",
+                      ("n_rows", "n_hours"))
 
 
 def survey_funnel(encuestas: DataFrame, respuestas: DataFrame) -> DataFrame:
@@ -280,12 +295,12 @@ def survey_funnel(encuestas: DataFrame, respuestas: DataFrame) -> DataFrame:
     distinct = (pairs.join(answered_ids, "ID_Encuesta", "left").groupBy("stage")
                 .agg(F.count(F.lit(1)).alias("n_surveys"),
                      count_where(F.col("_ref")).alias("n_with_answers")))
-    return (per_stage.join(distinct, "stage", "left")
-            .select("stage", "n_rows",
-                    F.coalesce("n_surveys", F.lit(0)).cast("long").alias("n_surveys"),
-                    "n_answered",
+    both = (per_stage.join(distinct, "stage", "left")
+            .select("stage", "n_rows", "n_surveys", "n_answered",
                     pct1(F.col("n_answered") / F.col("n_rows")).alias("response_rate"),
-                    F.coalesce("n_with_answers", F.lit(0)).cast("long").alias("n_with_answers")))
+                    "n_with_answers"))
+    return _on_stages(encuestas.sparkSession, both, config.ALL_STAGES, "stage",
+                      ("n_rows", "n_surveys", "n_answered", "n_with_answers"))
 
 
 def question_score_summary(responses: DataFrame) -> DataFrame:
@@ -316,10 +331,12 @@ def stage_satisfaction_report(responses: DataFrame) -> DataFrame:
     nps = F.when(F.col("Tipo_Metrica") == config.NPS, F.col("Score"))
     csat = F.when(F.col("Tipo_Metrica") == config.CSAT, F.col("Score"))
     pos = F.when(F.col("Tipo_Metrica") == config.CSAT, F.col("Pos"))
-    return rows.groupBy("Etapa").agg(
+    per_stage = rows.groupBy("Etapa").agg(
         F.count(nps).alias("n_nps"), F.avg(nps).alias("nps_mean"),
         F.count(csat).alias("n_csat"), F.avg(csat).alias("csat_mean"),
         pct1(F.avg(pos)).alias("csat_pct_pos"))
+    return _on_stages(responses.sparkSession, per_stage, config.PRE_CHURN_STAGES, "Etapa",
+                      ("n_nps", "n_csat"))
 
 
 def stage_metric_summary(responses: DataFrame) -> DataFrame:

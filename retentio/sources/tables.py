@@ -67,11 +67,24 @@ def _raw_reader(spark: SparkSession, fmt: str, schema: T.StructType | None = Non
     return reader
 
 
+def path_exists(spark: SparkSession, path: str) -> bool | None:
+    """Whether a file or folder exists, asked of the Hadoop file system behind
+    the path (local, HDFS, object stores); None when that API is unavailable."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+    except Exception:
+        return None
+
+
 def _file_columns(spark: SparkSession, path: str, fmt: str) -> list[str] | None:
     """Column names of a table, or None when it does not exist.
 
     For Parquet this reads only the footer; for CSV only the header line.
     """
+    if path_exists(spark, path) is False:
+        return None
     try:
         if fmt == "csv":
             header = spark.read.options(header=True, inferSchema=False).csv(path)
