@@ -104,14 +104,14 @@ def _partial_gradients(weights: np.ndarray, active: np.ndarray, doubled: np.ndar
     return run
 
 
-def design_blocks(design: DataFrame):
+def design_blocks(design: DataFrame, rows_per_block: int = ROWS_PER_BLOCK):
     """The design matrix as cached NumPy blocks (intercept column first), plus its row
     and churned-row counts."""
     counts = design.agg(F.count(F.lit(1)).alias("n"), F.sum("Churn").alias("pos")).first()
     n, pos = int(counts["n"]), int(counts["pos"] or 0)
     spark = design.sparkSession
     cap = max(1, 4 * spark.sparkContext.defaultParallelism)
-    n_blocks = min(cap, max(1, math.ceil(n / ROWS_PER_BLOCK)))
+    n_blocks = min(cap, max(1, math.ceil(n / rows_per_block)))
     blocks = (design.select("features", F.col("Churn").cast("double"))
               .repartition(n_blocks).rdd.mapPartitions(_block_builder())
               .persist(StorageLevel.MEMORY_AND_DISK))
@@ -119,32 +119,75 @@ def design_blocks(design: DataFrame):
     return blocks, n, pos
 
 
+def _schedule_arrays(members, steps, n: int, pos: int):
+    schedule = np.array([(steps or {}).get(m.member, m.steps) for m in members])
+    rates = np.array([m.step for m in members], dtype=np.float64)
+    l2 = np.array([m.l2 for m in members], dtype=np.float64)
+    doubled = np.array([m.double_positives for m in members])
+    denom = np.where(doubled, n + pos, n).astype(np.float64)
+    return schedule, rates, l2, doubled, denom
+
+
+def _update(w, g_sum, active, rates, l2, denom):
+    """One full-batch step from the summed gradients (same arithmetic everywhere)."""
+    g = g_sum / denom[:, None]
+    g[:, 1:] += 2.0 * l2[:, None] * w[:, 1:]
+    return np.where(active[:, None], w - rates[:, None] * g, w)
+
+
+def _whole_schedule(schedule, rates, l2, doubled, denom, n_terms):
+    """All steps on a design matrix that is a single block (one partition)."""
+    logit_clip, prob_clip = config.LOGIT_CLIP, config.PROB_CLIP
+
+    def run(blocks):
+        blocks = list(blocks)
+        w = np.zeros((len(schedule), n_terms))
+        for s in range(int(schedule.max(initial=0))):
+            active = schedule > s
+            total = np.zeros_like(w)
+            for xb, y in blocks:
+                z = np.clip(xb @ w.T, -logit_clip, logit_clip)
+                p = np.clip(1.0 / (1.0 + np.exp(-z)), prob_clip, 1.0 - prob_clip)
+                resid = p - y[:, None]
+                resid[:, doubled] *= (1.0 + y)[:, None]
+                resid[:, ~active] = 0.0
+                total += (xb.T @ resid).T
+            g = total / denom[:, None]
+            g[:, 1:] += 2.0 * l2[:, None] * w[:, 1:]
+            w = np.where(active[:, None], w - rates[:, None] * g, w)
+        yield w
+    return run
+
+
 def fit_fixed_step(design: DataFrame, members=config.MEMBERS,
-                   steps: dict[int, int] | None = None) -> np.ndarray:
+                   steps: dict[int, int] | None = None,
+                   rows_per_block: int = ROWS_PER_BLOCK) -> np.ndarray:
     """Weights (members × 23) after each member's fixed number of full-batch steps.
 
     Objective per member: mean of c_i·logloss + λ‖β‖², c_i = 2 for churned rows
     of a member that doubles positives, else 1; β excludes the intercept.
     `steps` overrides the schedule per member number (used by tests).
+
+    A design matrix of several blocks takes one Spark job per step: tasks
+    return per-block gradient sums and the Spark driver applies the update.
+    A matrix that is a single block (at most ROWS_PER_BLOCK rows, so a single
+    partition either way) has nothing to synchronise, and its block's task runs
+    the whole schedule in one job with the same arithmetic.
     """
-    blocks, n, pos = design_blocks(design)
+    blocks, n, pos = design_blocks(design, rows_per_block)
     try:
-        k = len(members)
-        w = np.zeros((k, N_TERMS))
-        schedule = np.array([(steps or {}).get(m.member, m.steps) for m in members])
-        rates = np.array([m.step for m in members])
-        l2 = np.array([m.l2 for m in members])
-        doubled = np.array([m.double_positives for m in members])
-        denom = np.where(doubled, n + pos, n).astype(np.float64)
+        schedule, rates, l2, doubled, denom = _schedule_arrays(members, steps, n, pos)
+        if blocks.getNumPartitions() == 1:
+            return blocks.mapPartitions(
+                _whole_schedule(schedule, rates, l2, doubled, denom, N_TERMS)).collect()[0]
+        w = np.zeros((len(members), N_TERMS))
         for s in range(int(schedule.max(initial=0))):
             active = schedule > s
             parts = blocks.mapPartitions(_partial_gradients(w.copy(), active, doubled)).collect()
-            g = np.zeros_like(w)
+            g_sum = np.zeros_like(w)
             for part in parts:
-                g += part
-            g /= denom[:, None]
-            g[:, 1:] += 2.0 * l2[:, None] * w[:, 1:]
-            w = np.where(active[:, None], w - rates[:, None] * g, w)
+                g_sum += part
+            w = _update(w, g_sum, active, rates, l2, denom)
         return w
     finally:
         blocks.unpersist()
