@@ -240,3 +240,45 @@ def probability(terms: list, weights: np.ndarray, members=config.MEMBERS):
         part = F.lit(m.blend) * sigmoid(dot(weights[i], x))
         total = part if total is None else total + part
     return total
+
+
+# ---------------------------------------------------------------- explanations
+
+def blended_weights(weights: np.ndarray, members=config.MEMBERS) -> np.ndarray:
+    """Σ blend_m · w_m: one weight per term, in standardised units."""
+    return sum(m.blend * weights[i] for i, m in enumerate(members))
+
+
+def feature_importance(spark, weights: np.ndarray, members=config.MEMBERS) -> DataFrame:
+    """Each feature's blended weight, its members' weights and its rank by size."""
+    blended = blended_weights(weights, members)
+    rows = []
+    for j, name in enumerate(config.FEATURES, start=1):
+        rows.append((name, j, float(blended[j]), *[float(weights[i, j]) for i in range(len(members))]))
+    order = sorted(range(len(rows)), key=lambda i: (-abs(rows[i][2]), rows[i][1]))
+    ranked = [(*rows[i], r + 1) for r, i in enumerate(order)]
+    member_cols = ", ".join(f"weight_m{m.member} double" for m in members)
+    return spark.createDataFrame(
+        ranked, f"feature string, position int, blended_weight double, {member_cols}, rank int")
+
+
+def risk_drivers(scored: DataFrame, stats, weights: np.ndarray, top: int = 3,
+                 members=config.MEMBERS) -> DataFrame:
+    """Per customer row, the `top` features pushing its churn risk up most.
+
+    A feature's contribution is its blended weight times the row's
+    standardised value; the ranking is an array sort inside each row, so no
+    row is ever compared with another.
+    """
+    blended = blended_weights(weights, members)
+    terms = standardized_terms(stats)
+    contribs = F.array(*[
+        F.struct((F.lit(float(blended[j + 1])) * terms[j]).alias("c"), F.lit(name).alias("feature"))
+        for j, name in enumerate(config.FEATURES)])
+    ordered = F.sort_array(contribs, asc=False)
+    cols = []
+    for k in range(top):
+        item = F.element_at(ordered, k + 1)
+        cols += [F.when(item["c"] > 0, item["feature"]).alias(f"driver_{k + 1}"),
+                 F.when(item["c"] > 0, item["c"]).alias(f"contribution_{k + 1}")]
+    return scored.select("row_seq", "N_Cliente", "Prob_Churn", "Nivel_Riesgo", *cols)

@@ -142,6 +142,17 @@ def churn_converged_scores(spark: SparkSession, root: str) -> DataFrame:
     return run_for(spark, root, solver="converged").churn_scores()
 
 
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Blended weight of each model feature (standardised units), ranked by size."""
+    return model.feature_importance(spark, run_for(spark, root).weights)
+
+
+def risk_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer row, the three features raising its churn risk most."""
+    run = run_for(spark, root)
+    return model.risk_drivers(run.scored, run.stats, run.weights)
+
+
 def risk_cutoffs(spark: SparkSession, root: str) -> DataFrame:
     """The exact P50, P75 and P90 of the churn probability that split the tiers."""
     c = run_for(spark, root).cutoffs
