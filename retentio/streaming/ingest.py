@@ -167,6 +167,13 @@ def response_ingest_stream(spark: SparkSession, root: str, out: str, checkpoint:
     columns = {t: list(src.raw_table(spark, root, t).columns) for t in ANSWER_SHEETS}
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            resolve(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def resolve(batch: DataFrame, batch_id: int) -> None:
         store_batch(batch, out, batch_id, columns)
         got = received_tables(spark, out, columns)
         answers = got["Respuestas"]

@@ -149,7 +149,11 @@ def refresh_stream(spark: SparkSession, source_root: str, out_root: str, checkpo
         source_root, src.find_table(spark, source_root, t, fmt)[0], fmt)).columns) for t in SHEETS}
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        store_batch(batch, out_root, batch_id, columns)
+        batch = batch.persist()
+        try:
+            store_batch(batch, out_root, batch_id, columns)
+        finally:
+            batch.unpersist()
         received = received_tables(spark, out_root, columns)
         if any(df is None or df.isEmpty() for df in received.values()):
             return
