@@ -4,7 +4,8 @@ Each `<job>.sql` is an independent statement of a job's result over the five
 source sheets registered as views under their own names. Tests run the job
 in Spark and the statement in DuckDB and compare. Shared common table
 expressions live in `_*.sql` fragments and are pulled in by a line
-`-- include: <fragment>`.
+`-- include: <fragment>`; a job whose final result equals another job's
+holds only `-- same as: <job>`.
 """
 
 from __future__ import annotations
@@ -14,6 +15,11 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
+def expand_sql(text: str) -> str:
+    """Replaces `-- include: <fragment>` lines by the fragment's text."""
+    return _expand(text)
+
+
 def _expand(text: str) -> str:
     out = []
     for line in text.splitlines():
@@ -28,7 +34,11 @@ def _expand(text: str) -> str:
 
 def reference_sql(job: str) -> str:
     """The expanded reference statement of a job."""
-    return _expand((_HERE / f"{job}.sql").read_text())
+    text = (_HERE / f"{job}.sql").read_text()
+    first = text.strip().splitlines()[0] if text.strip() else ""
+    if first.startswith("-- same as:"):
+        return reference_sql(first.split(":", 1)[1].strip())
+    return _expand(text)
 
 
 def jobs_with_sql() -> list[str]:

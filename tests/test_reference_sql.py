@@ -4,6 +4,7 @@ import pytest
 
 from helpers import assert_same_rows, duckdb_rows
 from retentio.plans import jobs
+from retentio.streaming import ingest
 from retentio.plans.sql import jobs_with_sql, reference_sql
 
 KEYS = {
@@ -34,9 +35,20 @@ KEYS = {
     "score_range_audit": ["metric"],
     "journey_by_segment": ["Segmento", "stage"],
     "source_load_check": ["table_name"],
+    "column_profile": ["table_name", "column_name"],
+    "streaming_daily_scores": ["day", "metric"],
+    "streaming_stage_score_means": ["Etapa", "metric"],
+    "streaming_customer_upsert": ["N_Cliente"],
+    "streaming_survey_status": ["ID_Encuesta"],
+    "streaming_interaction_profile": ["N_Cliente"],
+    "streaming_response_ingest": ["row_seq"],
 }
 
 
+def job(name):
+    return getattr(jobs, name, None) or getattr(ingest, name)
+
+
 def test_every_reference_statement_has_keys():
     assert set(jobs_with_sql()) <= set(KEYS)
 
@@ -45,7 +57,7 @@ def test_every_reference_statement_has_keys():
 @pytest.mark.parametrize("which", ["sf0001", "odd"])
 def test_job_matches_reference(spark, request, name, which):
     root = request.getfixturevalue(which)
-    df = getattr(jobs, name)(spark, root)
+    df = job(name)(spark, root)
     got = [r.asDict() for r in df.collect()]
     cols, want = duckdb_rows(root, reference_sql(name))
     assert set(cols) == set(df.columns)
