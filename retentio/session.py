@@ -27,7 +27,12 @@ def materialize(df: DataFrame) -> DataFrame:
     on local disk.
     """
     if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+        # Persisting first lets the checkpoint write read the computed rows
+        # instead of running the last stage a second time.
+        held = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = held.checkpoint(eager=True)
+        held.unpersist()
+        return out
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
