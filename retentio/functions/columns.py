@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from retentio import config
 
 # Plain decimal or exponent notation, optionally signed: '8', '-3', '2.5',
-# '.5', '1e1'. Comma decimals, words, 'NaN' and 'inf' do not match.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# '.5', '1e1'. Comma decimals, words, 'NaN' and 'inf' do not match; \z (not $)
+# so that a trailing line break does not pass either.
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def col_of(c: Column | str) -> Column:

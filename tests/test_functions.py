@@ -13,7 +13,8 @@ def one_column(spark, values, dtype="string"):
 def test_to_number(spark):
     cases = {"8": 8.0, "8.0": 8.0, " 8": 8.0, "  36 ": 36.0, "1e1": 10.0, ".5": 0.5, "-3": -3.0,
              "+2": 2.0, "7,5": None, "NaN": None, "inf": None, "1e999": None, "sin dato": None,
-             "10/10": None, "": None, "48 hrs": None, "1.250,5": None, "5d": None, None: None}
+             "10/10": None, "": None, "48 hrs": None, "1.250,5": None, "5d": None, "8\n": None,
+             "\t8": None, None: None}
     rows = one_column(spark, list(cases)).select("v", to_number("v").alias("n")).collect()
     for r in rows:
         assert r["n"] == cases[r["v"]], r
