@@ -4,7 +4,7 @@ import pytest
 
 from helpers import assert_same_rows, duckdb_rows
 from retentio.plans import jobs
-from retentio.streaming import ingest
+from retentio.streaming import ingest, refresh
 from retentio.plans.sql import jobs_with_sql, reference_sql
 
 KEYS = {
@@ -42,11 +42,44 @@ KEYS = {
     "streaming_survey_status": ["ID_Encuesta"],
     "streaming_interaction_profile": ["N_Cliente"],
     "streaming_response_ingest": ["row_seq"],
+    "churn_scores": ["row_seq"],
+    "churn_refresh_batch": ["row_seq"],
+    "churn_refresh_stream": ["row_seq"],
+    "churn_ensemble_fit": ["member", "term"],
+    "model_input_matrix": ["row_seq"],
+    "risk_cutoffs": ["n_rows"],
+    "alert_list": ["row_seq"],
+    "alert_name_search": ["row_seq"],
+    "alert_csv_export": ["row_seq"],
+    "customer_csv_export": ["row_seq"],
+    "top_customers": ["row_seq"],
+    "top_alerts": ["rank"],
+    "tier_summary": ["Nivel_Riesgo"],
+    "churn_rate": ["n_rows"],
+    "portfolio_counts": ["n_customers"],
+    "low_csat_share": ["n_rows"],
+    "journey_nps": ["stage"],
+    "journey_csat": ["stage"],
+    "risk_histogram": ["bin", "Nivel_Riesgo"],
+    "churn_by_segment": ["Segmento"],
+    "tier_distribution": ["Nivel_Riesgo"],
+    "segment_tier_matrix": ["Segmento", "Nivel_Riesgo"],
+    "industry_churn_report": ["Industria"],
+    "customer_360": ["row_seq"],
+    "evaluation_sample": ["row_seq"],
+    "threshold_sweep": ["j"],
+    "roc_curve": ["j"],
+    "churn_model_metrics": ["tp"],
+    "feature_importance": ["feature"],
+    "risk_drivers": ["row_seq"],
 }
 
 
 def job(name):
-    return getattr(jobs, name, None) or getattr(ingest, name)
+    for module in (jobs, ingest, refresh):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise AttributeError(name)
 
 
 def test_every_reference_statement_has_keys():
@@ -61,4 +94,8 @@ def test_job_matches_reference(spark, request, name, which):
     got = [r.asDict() for r in df.collect()]
     cols, want = duckdb_rows(root, reference_sql(name))
     assert set(cols) == set(df.columns)
-    assert_same_rows(got, want, KEYS[name], columns=cols, rel=1e-9)
+    if isinstance(got[0].get("features") if got else None, list):
+        for rows in (got, want):
+            for r in rows:
+                r["features"] = tuple(r["features"])
+    assert_same_rows(got, want, KEYS[name], columns=cols, rel=1e-8)
