@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from retentio import config
 from retentio.operators import audits, evaluation, features, model, profiles, reports, responses
@@ -412,8 +411,3 @@ def customer_csv_export(spark: SparkSession, root: str, path: str | None = None,
     path = path or f"{scratch_dir(spark, 'export')}/customers"
     export_customers(spark, root, path, segment, tiers)
     return read_csv(spark, path, _scored_schema(spark, root))
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in
-           {"DataFrame", "SparkSession", "F", "config", "audits", "evaluation", "features", "model",
-            "profiles", "reports", "responses", "run_for", "src", "annotations"}]

@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from retentio.sources.conform import TABLE_COLUMNS, conform, declared_schema
+from retentio.sources.conform import conform, declared_schema
 
 # Accepted names of each source table, in priority order.
 TABLE_NAMES: dict[str, tuple[str, ...]] = {
@@ -202,6 +202,6 @@ def raw_table(spark: SparkSession, root: str, table: str, fmt: str = "parquet")
 
 
 __all__ = [
-    "SourceTables", "SourceCheckError", "TABLE_NAMES", "TABLE_COLUMNS", "load_tables",
+    "SourceTables", "SourceCheckError", "TABLE_NAMES", "load_tables",
     "read_table", "raw_table", "source_load_check", "source_report", "tables_from_frames",
 ]
