@@ -72,6 +72,7 @@ KEYS = {
     "churn_model_metrics": ["tp"],
     "feature_importance": ["feature"],
     "risk_drivers": ["row_seq"],
+    "alert_digest": ["run_date"],
 }
 
 
