@@ -32,6 +32,9 @@ from retentio.functions.columns import dot, sigmoid
 
 # Rows per NumPy block of the design matrix used by the fixed-step solver.
 ROWS_PER_BLOCK = 1_000_000
+# Above this many blocks, per-step gradient sums are combined in groups on the
+# executors before reaching the Spark driver.
+DIRECT_SUM_BLOCKS = 256
 N_TERMS = len(config.FEATURES) + 1
 
 WEIGHTS_SCHEMA = "member int, term string, position int, weight double, blend double"
@@ -159,6 +162,40 @@ def _whole_schedule(schedule, rates, l2, doubled, denom, n_terms):
     return run
 
 
+def _gradient_sum(blocks, weights: np.ndarray, active: np.ndarray, doubled: np.ndarray) -> np.ndarray:
+    """Σ over blocks of the per-block gradient sums, always added in block order.
+
+    Few blocks send their sums straight to the Spark driver; many blocks are
+    first summed in groups of consecutive blocks on the executors, so the
+    driver receives one array per group. Either way the additions happen in
+    a fixed order, so a rerun gives the same weights to the last bit.
+    """
+    partial = blocks.mapPartitions(_partial_gradients(weights, active, doubled))
+    n = blocks.getNumPartitions()
+    if n <= DIRECT_SUM_BLOCKS:
+        parts = partial.collect()
+    else:
+        fan = max(2, int(np.ceil(np.sqrt(n))))
+
+        def keyed(index, it):
+            for g in it:
+                yield index // fan, (index, g)
+
+        def ordered_sum(items):
+            total = None
+            for _, g in sorted(items, key=lambda item: item[0]):
+                total = g if total is None else total + g
+            return total
+
+        groups = (partial.mapPartitionsWithIndex(keyed).groupByKey(numPartitions=fan)
+                  .mapValues(ordered_sum).collect())
+        parts = [g for _, g in sorted(groups, key=lambda kv: kv[0])]
+    total = np.zeros_like(weights)
+    for part in parts:
+        total += part
+    return total
+
+
 def fit_fixed_step(design: DataFrame, members=config.MEMBERS,
                    steps: dict[int, int] | None = None,
                    rows_per_block: int = ROWS_PER_BLOCK) -> np.ndarray:
@@ -183,11 +220,7 @@ def fit_fixed_step(design: DataFrame, members=config.MEMBERS,
         w = np.zeros((len(members), N_TERMS))
         for s in range(int(schedule.max(initial=0))):
             active = schedule > s
-            parts = blocks.mapPartitions(_partial_gradients(w.copy(), active, doubled)).collect()
-            g_sum = np.zeros_like(w)
-            for part in parts:
-                g_sum += part
-            w = _update(w, g_sum, active, rates, l2, denom)
+            w = _update(w, _gradient_sum(blocks, w.copy(), active, doubled), active, rates, l2, denom)
         return w
     finally:
         blocks.unpersist()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retentio import config
 from retentio.operators import audits, evaluation, features, model, profiles, reports, responses
-from retentio.plans.scoring import run_for
+from retentio.plans.scoring import report_for, run_for
 from retentio.sources import tables as src
 
 
@@ -29,7 +29,7 @@ def _raw(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> Da
 
 def source_load_check(spark: SparkSession, root: str) -> DataFrame:
     """Which of the five tables were found, their row counts and whether the run may go on."""
-    return src.source_load_check(spark, root)
+    return src.report_frame(spark, report_for(spark, root))
 
 
 # ------------------------------------------------------------------ answers and lookups

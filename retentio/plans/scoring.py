@@ -25,7 +25,7 @@ from retentio.functions.columns import pct1
 from retentio.operators import evaluation, features, model, risk
 from retentio.operators.responses import check_metric_presence, responses_conformed
 from retentio.session import materialize
-from retentio.sources.tables import SourceTables, load_tables
+from retentio.sources.tables import SourceCheckError, SourceTables, load_tables, source_report
 
 SOLVERS = ("fixed_step", "converged")
 
@@ -142,7 +142,17 @@ class ChurnRun:
 
 
 _RUNS: dict[tuple, ChurnRun] = {}
-_RUNS_LOCK = threading.Lock()
+_REPORTS: dict[tuple, list[dict]] = {}
+_RUNS_LOCK = threading.RLock()
+
+
+def report_for(spark: SparkSession, root: str, fmt: str = "parquet") -> list[dict]:
+    """The load report of a source folder, computed once per session."""
+    key = (id(spark), spark.sparkContext.applicationId, root, fmt)
+    with _RUNS_LOCK:
+        if key not in _REPORTS:
+            _REPORTS[key] = source_report(spark, root, fmt)
+        return _REPORTS[key]
 
 
 def _key(spark: SparkSession, root: str, fmt: str, solver: str, exact_quantiles: bool) -> tuple:
@@ -158,7 +168,13 @@ def run_for(spark: SparkSession, root: str, fmt: str = "parquet", solver: str =
         if run is None:
             sibling = next((r for k, r in _RUNS.items()
                             if k[:4] == key[:4] and k[5] == exact_quantiles), None)
-            tables = sibling.tables if sibling else load_tables(spark, root, fmt)
+            if sibling is not None:
+                tables = sibling.tables
+            else:
+                report = report_for(spark, root, fmt)
+                if not report[0]["run_ok"]:
+                    raise SourceCheckError(report)
+                tables = load_tables(spark, root, fmt, check=False)
             run = ChurnRun(spark, tables, solver=solver, exact_quantiles=exact_quantiles)
             if sibling is not None:
                 run.share_inputs(sibling)
@@ -177,3 +193,4 @@ def forget_runs() -> None:
     """Drops every cached run (for example after the source tables changed)."""
     with _RUNS_LOCK:
         _RUNS.clear()
+        _REPORTS.clear()

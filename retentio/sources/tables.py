@@ -154,13 +154,17 @@ def source_report(spark: SparkSession, root: str, fmt: str = "parquet") -> list[
     return report
 
 
-def source_load_check(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
-    """The load report as a five-row table (table_name, found_as, n_rows, status, run_ok)."""
-    rows = [(r["table_name"], r["found_as"], r["n_rows"], r["status"], r["run_ok"])
-            for r in source_report(spark, root, fmt)]
+def report_frame(spark: SparkSession, report: list[dict]) -> DataFrame:
+    """A load report as a five-row table (table_name, found_as, n_rows, status, run_ok)."""
+    rows = [(r["table_name"], r["found_as"], r["n_rows"], r["status"], r["run_ok"]) for r in report]
     return spark.createDataFrame(rows, SOURCE_CHECK_SCHEMA)
 
 
+def source_load_check(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """The load report of a source folder as a five-row table."""
+    return report_frame(spark, source_report(spark, root, fmt))
+
+
 def load_tables(spark: SparkSession, root: str, fmt: str = "parquet",
                 check: bool = True) -> SourceTables:
     """Checks all five tables, then reads and conforms them.
