@@ -52,3 +52,36 @@ def test_run_stamp(spark):
     from retentio.functions.columns import run_stamp
     d, t = run_stamp(dt.datetime(2027, 1, 9, 3, 4, 5))
     assert tuple(spark.range(1).select(d, t).first()) == ("09/01/2027", "03:04:05")
+
+
+def python_number(text):
+    """Plain-Python statement of the number rule: trimmed of spaces, decimal or
+    exponent notation, finite."""
+    import math
+    import re
+    if text is None:
+        return None
+    t = text.strip(" ")
+    if not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", t):
+        return None
+    v = float(t)
+    return v if math.isfinite(v) else None
+
+
+def test_to_number_matches_python_rule(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # Random text from the characters that make numbers (and break them).
+    texts = st.lists(st.one_of(st.none(), st.text(alphabet="0123456789.eE+-, \tNaIinf", max_size=8)),
+                     min_size=50, max_size=200)
+
+    @settings(max_examples=6, deadline=None)
+    @given(texts)
+    def check(values):
+        rows = one_column(spark, values).select("v", to_number("v").alias("n")).collect()
+        for r in rows:
+            want = python_number(r["v"])
+            assert (r["n"] is None and want is None) or r["n"] == want, (r["v"], r["n"], want)
+
+    check()
