@@ -13,7 +13,7 @@ whatever the table size.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,6 @@ class _Target:
     below: int           # values strictly below lo
     inside: int          # values within [lo, hi]
     value: float | None = None
-    history: list = field(default_factory=list)
 
 
 def _bucket(v, t: _Target, buckets: int):
@@ -77,50 +76,60 @@ def order_statistics(df: DataFrame, requests: dict[str, list[int]],
         active = [t for t in targets if t.value is None and t.inside > fetch_limit]
         if not active:
             break
+        # Targets with the same column and interval share one histogram.
+        groups: dict[tuple, list[_Target]] = {}
+        for t in active:
+            groups.setdefault((t.column, t.lo, t.hi), []).append(t)
         entries = []
-        for i, t in enumerate(active):
-            v = F.col(t.column)
-            inside = (v >= F.lit(t.lo)) & (v <= F.lit(t.hi))
-            entries.append(F.when(inside, F.struct(F.lit(i).alias("t"), _bucket(v, t, buckets).alias("b"),
+        for i, ((column, lo, hi), members) in enumerate(groups.items()):
+            v = F.col(column)
+            inside = (v >= F.lit(lo)) & (v <= F.lit(hi))
+            entries.append(F.when(inside, F.struct(F.lit(i).alias("t"), _bucket(v, members[0], buckets).alias("b"),
                                                    v.alias("v"))))
         hist = (data.select(F.explode(F.array(*entries)).alias("e"))
                 .filter(F.col("e").isNotNull())
                 .groupBy(F.col("e.t").alias("t"), F.col("e.b").alias("b"))
                 .agg(F.count(F.lit(1)).alias("n"), F.min("e.v").alias("lo"), F.max("e.v").alias("hi"))
                 .collect())
-        per_target: dict[int, list] = {}
+        per_group: dict[int, list] = {}
         for r in hist:
-            per_target.setdefault(r["t"], []).append(r)
-        for i, t in enumerate(active):
-            rows = sorted(per_target.get(i, []), key=lambda r: r["b"])
-            seen = t.below
-            for r in rows:
-                if seen + r["n"] > t.rank:
-                    t.lo, t.hi, t.below, t.inside = float(r["lo"]), float(r["hi"]), seen, r["n"]
-                    break
-                seen += r["n"]
+            per_group.setdefault(r["t"], []).append(r)
+        for i, members in enumerate(groups.values()):
+            rows = sorted(per_group.get(i, []), key=lambda r: r["b"])
+            for t in members:
+                seen = t.below
+                for r in rows:
+                    if seen + r["n"] > t.rank:
+                        t.lo, t.hi, t.below, t.inside = float(r["lo"]), float(r["hi"]), seen, r["n"]
+                        break
+                    seen += r["n"]
 
     pending = [t for t in targets if t.value is None]
     if pending:
+        groups = {}
+        for t in pending:
+            groups.setdefault((t.column, t.lo, t.hi), []).append(t)
         entries = []
-        for i, t in enumerate(pending):
-            v = F.col(t.column)
-            entries.append(F.when((v >= F.lit(t.lo)) & (v <= F.lit(t.hi)),
+        for i, (column, lo, hi) in enumerate(groups):
+            v = F.col(column)
+            entries.append(F.when((v >= F.lit(lo)) & (v <= F.lit(hi)),
                                   F.struct(F.lit(i).alias("t"), v.alias("v"))))
         counts = (data.select(F.explode(F.array(*entries)).alias("e"))
                   .filter(F.col("e").isNotNull())
                   .groupBy(F.col("e.t").alias("t"), F.col("e.v").alias("v"))
                   .count().collect())
-        per_target = {}
+        per_group = {}
         for r in counts:
-            per_target.setdefault(r["t"], []).append((r["v"], r["count"]))
-        for i, t in enumerate(pending):
-            seen = t.below
-            for v, n in sorted(per_target.get(i, [])):
-                if seen + n > t.rank:
-                    t.value = float(v)
-                    break
-                seen += n
+            per_group.setdefault(r["t"], []).append((r["v"], r["count"]))
+        for i, members in enumerate(groups.values()):
+            values = sorted(per_group.get(i, []))
+            for t in members:
+                seen = t.below
+                for v, n in values:
+                    if seen + n > t.rank:
+                        t.value = float(v)
+                        break
+                    seen += n
     return {(t.column, t.rank): t.value for t in targets}
 
 
