@@ -183,9 +183,15 @@ def run_for(spark: SparkSession, root: str, fmt: str = "parquet", solver: str =
 
 
 def register_run(run: ChurnRun, root: str, fmt: str = "parquet") -> ChurnRun:
-    """Makes `run` the cached run for its session and root (for runs built by hand)."""
+    """Makes `run` the cached run for its session and root; a run it replaces
+    releases its cached tables (frames handed out earlier stay valid: they
+    recompute from lineage or read their checkpoint)."""
+    key = _key(run.spark, root, fmt, run.solver, run.exact_quantiles)
     with _RUNS_LOCK:
-        _RUNS[_key(run.spark, root, fmt, run.solver, run.exact_quantiles)] = run
+        old = _RUNS.get(key)
+        _RUNS[key] = run
+    if old is not None and old is not run:
+        old.release()
     return run
 
 
