@@ -53,17 +53,21 @@ def has_survey_sources(encuestas: DataFrame) -> bool:
     return {"N_Cliente", "Etapa", "Estado"} <= set(encuestas.columns)
 
 
-def unfilled_features(tables: SourceTables, responses: DataFrame | None = None) -> DataFrame:
+def unfilled_features(tables: SourceTables, responses: DataFrame | None = None,
+                      satisfaction: DataFrame | None = None) -> DataFrame:
     """customer_base joined to the profiles, gaps still null.
 
     When the interaction sheet lacks its key, stage or hours column the six
     interaction columns are 0 for everyone; when the survey sheet lacks its
-    key, stage or status the response rate is 50.0.
+    key, stage or status the response rate is 50.0. A satisfaction profile
+    computed earlier can be passed in; its null-key row is ignored.
     """
-    if responses is None:
-        responses = responses_conformed(tables)
+    if satisfaction is None:
+        if responses is None:
+            responses = responses_conformed(tables)
+        satisfaction = profiles.satisfaction_profile(responses)
     base = customer_base(tables.clientes)
-    sat = profiles.satisfaction_profile(responses)
+    sat = satisfaction.filter(F.col("N_Cliente").isNotNull())
     nps_cols = [F.when(F.col("_NPS_rows") > 0, F.col(c)).alias(c) for c in config.NPS_COLUMNS]
     csat_cols = [F.when(F.col("_CSAT_rows") > 0, F.col(c)).alias(c) for c in config.CSAT_COLUMNS]
     sat = sat.select("N_Cliente", *nps_cols, *csat_cols)

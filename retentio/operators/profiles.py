@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from retentio import config
 from retentio.functions.columns import count_where, is_pre_churn, normalize_stage, pct1, to_number
-from retentio.operators.responses import satisfaction_rows
+from retentio.operators.responses import DerivationError, satisfaction_rows
 
 NPS_PROFILE_COLUMNS = ("N_Cliente",) + config.NPS_COLUMNS
 CSAT_PROFILE_COLUMNS = ("N_Cliente",) + config.CSAT_COLUMNS
@@ -45,17 +45,32 @@ def _metric_aggregates(metric: str, prefix: str) -> list:
     return aggs
 
 
-def satisfaction_profile(responses: DataFrame) -> DataFrame:
+def satisfaction_profile(responses: DataFrame, include_unkeyed: bool = False) -> DataFrame:
     """NPS and CSAT features of every customer with a pre-churn NPS or CSAT answer.
 
     Carries _NPS_rows and _CSAT_rows so callers can keep the customers of one
-    metric only.
+    metric only. With include_unkeyed, answers without a customer key form
+    one more row (null key), so the table also tells whether any NPS or CSAT
+    answer exists at all.
     """
-    rows = satisfaction_rows(responses).filter(F.col("N_Cliente").isNotNull())
+    rows = satisfaction_rows(responses)
+    if not include_unkeyed:
+        rows = rows.filter(F.col("N_Cliente").isNotNull())
     return rows.groupBy("N_Cliente").agg(
         *_metric_aggregates(config.NPS, "NPS"), *_metric_aggregates(config.CSAT, "CSAT"))
 
 
+def check_metric_presence(satisfaction: DataFrame) -> None:
+    """Raises when no pre-churn NPS answers or no pre-churn CSAT answers exist.
+
+    Reads a satisfaction profile built with include_unkeyed (one row per
+    customer), not the answers themselves.
+    """
+    row = satisfaction.agg(F.sum("_NPS_rows").alias("nps"), F.sum("_CSAT_rows").alias("csat")).first()
+    if not row["nps"] or not row["csat"]:
+        raise DerivationError("no NPS or no CSAT answers in the pre-churn stages")
+
+
 def nps_profile(responses: DataFrame) -> DataFrame:
     prof = satisfaction_profile(responses)
     return prof.filter(F.col("_NPS_rows") > 0).select(*NPS_PROFILE_COLUMNS)

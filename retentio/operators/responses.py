@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retentio import config
-from retentio.functions.columns import count_where, is_pre_churn, normalize_stage, to_number
+from retentio.functions.columns import is_pre_churn, normalize_stage, to_number
 from retentio.operators.joins import left_join
 from retentio.session import bounded_broadcast
 from retentio.sources.tables import SourceTables
@@ -112,16 +112,3 @@ RESPONSES_CONFORMED_COLUMNS = (
 def satisfaction_rows(responses: DataFrame) -> DataFrame:
     """Answers that feed features: NPS or CSAT, pre-churn stage."""
     return responses.filter(F.col("pre_churn") & F.col("Tipo_Metrica").isin(*config.METRICS))
-
-
-def check_metric_presence(responses: DataFrame) -> None:
-    """Raises when no pre-churn NPS rows or no pre-churn CSAT rows exist.
-
-    One aggregate over the answers; rows with a null score count as present.
-    """
-    row = (responses.filter(F.col("pre_churn"))
-           .agg(count_where(F.col("Tipo_Metrica") == config.NPS).alias("nps"),
-                count_where(F.col("Tipo_Metrica") == config.CSAT).alias("csat"))
-           .first())
-    if not row["nps"] or not row["csat"]:
-        raise DerivationError("no NPS or no CSAT answers in the pre-churn stages")

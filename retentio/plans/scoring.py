@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from retentio import config
 from retentio.functions.columns import pct1
-from retentio.operators import evaluation, features, model, risk
-from retentio.operators.responses import check_metric_presence, responses_conformed
+from retentio.operators import evaluation, features, model, profiles, risk
+from retentio.operators.responses import responses_conformed
 from retentio.session import materialize
 from retentio.sources.tables import SourceCheckError, SourceTables, load_tables, source_report
 
@@ -52,7 +52,8 @@ class ChurnRun:
     def share_inputs(self, other: "ChurnRun") -> None:
         """Reuses another run's features and design matrix (same snapshot,
         different solver), so only the fit and what follows are recomputed."""
-        for name in ("responses", "unfilled", "medians", "features", "model_input", "stats", "design"):
+        for name in ("responses", "satisfaction", "unfilled", "medians", "features", "model_input", "stats",
+                     "design"):
             if name in other.__dict__:
                 self.__dict__[name] = other.__dict__[name]
 
@@ -68,10 +69,17 @@ class ChurnRun:
         """Answer rows with metric, stage and score (lazy)."""
         return responses_conformed(self.tables)
 
+    @cached_property
+    def satisfaction(self) -> DataFrame:
+        """Per-customer NPS/CSAT aggregates (plus one row for unkeyed answers),
+        computed once; the run stops here when NPS or CSAT answers are missing."""
+        sat = self._keep(profiles.satisfaction_profile(self.responses, include_unkeyed=True))
+        profiles.check_metric_presence(sat)
+        return sat
+
     @cached_property
     def unfilled(self) -> DataFrame:
-        check_metric_presence(self.responses)
-        return self._keep(features.unfilled_features(self.tables, self.responses))
+        return self._keep(features.unfilled_features(self.tables, self.responses, self.satisfaction))
 
     @cached_property
     def medians(self) -> dict[str, tuple[float | None, int]]:
