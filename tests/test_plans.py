@@ -65,3 +65,17 @@ def test_cancellation_answers_never_change_features(spark, sf0001):
     b = features.unfilled_features(more).drop("Tasa_Respuesta")
     assert_same_rows([r.asDict() for r in a.collect()], [r.asDict() for r in b.collect()], ["row_seq"])
     assert responses_conformed(more).filter(F.col("row_seq") >= 20_000_000).filter("pre_churn").count() == 0
+
+
+def test_run_stops_without_csat_answers(spark, sf0001):
+    import pytest
+    from retentio.operators.responses import DerivationError
+    from retentio.plans.scoring import ChurnRun
+    tables = src.load_tables(spark, sf0001)
+    # Every survey moved to the cancellation stage: no pre-churn answers remain.
+    cancelled = tables.replace(encuestas=tables.encuestas.withColumn("Etapa", F.lit("Baja")))
+    with pytest.raises(DerivationError):
+        ChurnRun(spark, cancelled).features
+    no_csat = tables.replace(preguntas=tables.preguntas.filter(F.col("Tipo_Metrica") != "CSAT"))
+    with pytest.raises(DerivationError):
+        ChurnRun(spark, no_csat).features
