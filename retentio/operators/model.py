@@ -75,17 +75,32 @@ def model_input_matrix(model_input: DataFrame, stats) -> DataFrame:
 # Functions shipped to executors are built as closures over plain values, so
 # the tasks need NumPy but not this package.
 
-def _block_builder():
+def _block_builder(chunk_rows: int = 65_536):
+    """Turns a partition of (features, label) rows into one NumPy block.
+
+    Rows are converted a chunk at a time, so peak memory stays close to the
+    block's own size (8 bytes per value) rather than that of Python lists.
+    """
     def to_blocks(rows):
-        feats, labels = [], []
+        chunks, labels, feats, ys = [], [], [], []
         for r in rows:
             feats.append(r[0])
-            labels.append(r[1])
-        if not feats:
+            ys.append(r[1])
+            if len(ys) == chunk_rows:
+                chunks.append(np.asarray(feats, dtype=np.float64))
+                labels.append(np.asarray(ys, dtype=np.float64))
+                feats, ys = [], []
+        if ys:
+            chunks.append(np.asarray(feats, dtype=np.float64))
+            labels.append(np.asarray(ys, dtype=np.float64))
+        if not chunks:
             return
-        x = np.asarray(feats, dtype=np.float64)
-        xb = np.hstack([np.ones((x.shape[0], 1)), x])
-        yield xb, np.asarray(labels, dtype=np.float64)
+        x = np.concatenate(chunks)
+        del chunks
+        xb = np.empty((x.shape[0], x.shape[1] + 1))
+        xb[:, 0] = 1.0
+        xb[:, 1:] = x
+        yield xb, np.concatenate(labels)
     return to_blocks
 
 
