@@ -11,11 +11,22 @@ BROADCAST_ROW_LIMIT = 200_000
 
 
 def checkpoint_dir(spark) -> str | None:
-    """The reliable checkpoint folder the cluster names, if any."""
+    """The reliable checkpoint folder the cluster names, if any.
+
+    Taken from the Spark context, or from the session's spark.checkpoint.dir
+    setting when the context has not picked it up yet.
+    """
     try:
-        return spark.sparkContext.getCheckpointDir()
+        current = spark.sparkContext.getCheckpointDir()
     except Exception:
-        return None
+        current = None
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        spark.sparkContext.setCheckpointDir(configured)
+        return spark.sparkContext.getCheckpointDir()
+    return None
 
 
 def materialize(df: DataFrame) -> DataFrame:
