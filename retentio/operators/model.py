@@ -19,6 +19,7 @@ expression.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark import StorageLevel
@@ -253,16 +254,23 @@ def fit_converged(design: DataFrame, members=config.MEMBERS, max_iter: int = 100
     data = design.select(array_to_vector("features").alias("x"), F.col("Churn").cast("double").alias("y"))
     out = np.zeros((len(members), N_TERMS))
     data = data.withColumn("c", F.lit(1.0) + F.col("y")).persist(StorageLevel.MEMORY_AND_DISK)
+    data.count()
+
+    def fit(m):
+        lr = LogisticRegression(featuresCol="x", labelCol="y", regParam=2.0 * m.l2,
+                                elasticNetParam=0.0, standardization=False, fitIntercept=True,
+                                maxIter=max_iter, tol=tol, family="binomial")
+        if m.double_positives:
+            lr = lr.setWeightCol("c")
+        return lr.fit(data)
+
     try:
-        for i, m in enumerate(members):
-            lr = LogisticRegression(featuresCol="x", labelCol="y", regParam=2.0 * m.l2,
-                                    elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                                    maxIter=max_iter, tol=tol, family="binomial")
-            if m.double_positives:
-                lr = lr.setWeightCol("c")
-            fitted = lr.fit(data)
-            out[i, 0] = fitted.intercept
-            out[i, 1:] = fitted.coefficients.toArray()
+        # The members are independent: their fits run as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=len(members)) as pool:
+            fitted = list(pool.map(fit, members))
+        for i, model_i in enumerate(fitted):
+            out[i, 0] = model_i.intercept
+            out[i, 1:] = model_i.coefficients.toArray()
     finally:
         data.unpersist()
     return out
