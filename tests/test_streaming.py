@@ -28,12 +28,14 @@ def rows_of(df):
     return [r.asDict() for r in df.collect()]
 
 
-def test_interaction_profile_stream_equals_batch(spark, sf0001, tmp_dir):
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_interaction_profile_stream_equals_batch(spark, request, which, tmp_dir):
+    root = request.getfixturevalue(which)
     src_dir = f"{tmp_dir}/src"
-    split_copy(spark, sf0001, src_dir, "interacciones", 3)
+    split_copy(spark, root, src_dir, "interacciones", 3)
     out = f"{tmp_dir}/out"
     got = ingest.streaming_interaction_profile(spark, src_dir, out)
-    want = profiles.interaction_profile(src.read_table(spark, sf0001, "Interacciones"))
+    want = profiles.interaction_profile(src.read_table(spark, root, "Interacciones"))
     assert_same_rows(rows_of(got), rows_of(want), ["N_Cliente"], rel=1e-9)
 
 
