@@ -141,6 +141,6 @@ def format_measure(x: Column | str, style: str) -> Column:
 
 
 def run_stamp(ts) -> tuple[Column, Column]:
-    """(run date 'dd/MM/yyyy', sync time 'HH:mm:ss') of a given run time."""
-    t = F.lit(ts).cast("timestamp")
-    return F.date_format(t, "dd/MM/yyyy"), F.date_format(t, "HH:mm:ss")
+    """(run date 'dd/MM/yyyy', sync time 'HH:mm:ss') of a given run time, as
+    literals formatted from the time given (whatever the session time zone)."""
+    return F.lit(ts.strftime("%d/%m/%Y")), F.lit(ts.strftime("%H:%M:%S"))
