@@ -112,3 +112,26 @@ def test_refresh_stream_equals_batch_run(spark, sf0001, tmp_dir, parts):
     assert_same_rows(got, want, ["row_seq"], rel=1e-9)
     alerts = refresh.read_output(spark, out, "alerts").count()
     assert alerts == sum(1 for r in want if r["Nivel_Riesgo"] in ("CRÍTICO", "ALTO"))
+
+
+def test_refresh_stream_restart_loses_nothing(spark, sf0001, tmp_dir):
+    src_dir = f"{tmp_dir}/src"
+    halves = {}
+    for t in SHEETS:
+        df = spark.read.parquet(f"{sf0001}/{t}.parquet")
+        cut = df.approxQuantile("row_seq", [0.5], 0.0)[0]
+        halves[t] = (df.filter(F.col("row_seq") <= cut), df.filter(F.col("row_seq") > cut))
+        halves[t][0].coalesce(1).write.parquet(f"{src_dir}/{t}.parquet")
+    options = {"steps": {1: 4, 2: 5, 3: 4}}
+    out = f"{tmp_dir}/out"
+    first = refresh.refresh_stream(spark, src_dir, out, f"{out}/_checkpoint", available_now=True,
+                                   run_options=options)
+    first.awaitTermination()
+    for t in SHEETS:
+        halves[t][1].coalesce(1).write.mode("append").parquet(f"{src_dir}/{t}.parquet")
+    second = refresh.refresh_stream(spark, src_dir, out, f"{out}/_checkpoint", available_now=True,
+                                    run_options=options)
+    second.awaitTermination()
+    got = rows_of(refresh.read_output(spark, out, "scores"))
+    want = rows_of(ChurnRun(spark, src.load_tables(spark, sf0001), **options).churn_scores())
+    assert_same_rows(got, want, ["row_seq"], rel=1e-9)
