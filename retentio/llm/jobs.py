@@ -5,10 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentio.llm import bpe, packing
+from retentio.llm import bpe, language, packing, simhash
 from retentio.llm.texts import read_table
 
 
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its fingerprint and the near-duplicate group it belongs to, named by the smallest doc_id."""
+    groups = simhash.near_duplicates(read_table(spark, root, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones; held_out marks the rest."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = language.classify(docs, language.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Encodes every document and decodes it again; digests of both tell whether two tokenizations agree."""
     encoded = bpe.encode(read_table(spark, root, "documents"))
