@@ -24,6 +24,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # Text handled at once inside a task; a longer document is handled alone.
 BLOCK_BYTES = 6_000_000
+# Rows decoded at once inside a task.
+DECODED_ROWS = 1000
 # Distinct words remembered between blocks; beyond that the table starts anew.
 MOST_WORDS = 400_000
 
@@ -211,7 +213,7 @@ def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = None
-        for batch in batches:
+        for batch in (b.slice(k, DECODED_ROWS) for b in batches for k in range(0, b.num_rows, DECODED_ROWS)):
             if table is None:
                 by_id = {i: piece for known in read_vocabulary(path) for piece, i in known.items()}
                 table = pa.array([by_id.get(i, b"") for i in range(max(by_id) + 1)], pa.large_binary())
