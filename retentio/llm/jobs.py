@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentio.llm import bpe, language, packing, simhash
+from retentio.llm import bpe, language, packing, quality, simhash
 from retentio.llm.texts import read_table
 
 
@@ -37,3 +37,10 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Packs all documents into training sequences; the digest stands for each piece's tokens."""
     pieces = packing.pack(read_table(spark, root, "documents"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are fit for training: simple rules, then their likeness to those labelled as good."""
+    trusted = read_table(spark, root, "labels").where("quality = 1")
+    return quality.judge(read_table(spark, root, "documents"), trusted).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "log_ratio")
