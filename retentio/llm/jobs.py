@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentio.llm import bpe, language, packing, quality, simhash
+from retentio.llm import boilerplate, bpe, language, packing, quality, simhash, substrings, toxicity
 from retentio.llm.texts import read_table
 
 
@@ -15,6 +15,13 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document once all passages that stand anywhere else too are taken out."""
+    left = substrings.without_repeats(read_table(spark, root, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("rest", 256).alias("kept_sha256"))
+
+
 def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones; held_out marks the rest."""
     docs = read_table(spark, root, "documents")
@@ -44,3 +51,16 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     trusted = read_table(spark, root, "labels").where("quality = 1")
     return quality.judge(read_table(spark, root, "documents"), trusted).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "log_ratio")
+
+
+def pages_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that its source repeats on many pages."""
+    return boilerplate.without_boilerplate(read_table(spark, root, "documents")).select("doc_id", "source", "text")
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How toxic every document is, learned from two thirds of the labelled ones; held_out marks the rest."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    found = toxicity.scores(docs, toxicity.fit(docs, labels.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
