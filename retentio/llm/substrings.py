@@ -77,8 +77,37 @@ def id_type(docs: DataFrame) -> str:
     return docs.schema["doc_id"].dataType.simpleString()
 
 
+def groups(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Table]:
+    """Batches sorted by anchor, put together to about least rows so that no anchor's rows are parted."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        anchor = batch.column("anchor").to_numpy()
+        cut = int(np.searchsorted(anchor, anchor[-1])) if len(anchor) else 0
+        if sum(b.num_rows for b in held) + cut >= least and (cut or held and held[-1].column("anchor")[-1] != batch.column("anchor")[0]):
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = [batch.slice(cut)]
+        else:
+            held.append(batch)
+    if sum(b.num_rows for b in held):
+        yield pa.Table.from_batches(held)
+
+
+def sizes(*keys: np.ndarray) -> np.ndarray:
+    """For each row of sorted keys, how many rows have the same ones; negative but for the first of them."""
+    new = np.flatnonzero(np.any([np.diff(k, prepend=~k[:1]) != 0 for k in keys], axis=0))
+    count = np.diff(new, append=len(keys[0]))
+    out = -np.repeat(count, count)
+    out[new] = count
+    return out
+
+
 def anchors(docs: DataFrame) -> DataFrame:
-    """doc_id, version, anchor, stretch, first, last: one row for each anchor of each text."""
+    """doc_id, version, anchor, stretch, first, last, state: one row for each anchor of each text.
+
+    Stretches that come twice in one block of documents are known to be repeated
+    there and then. One of them stays under its anchor to tell others (state 1); the rest
+    (state 2) are scattered, so a passage on every page doesn't gather its pages.
+    """
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher(BASES[0])
         for batch in slices(batches, "text", BLOCK_BYTES):
@@ -90,45 +119,91 @@ def anchors(docs: DataFrame) -> DataFrame:
                     row.append(np.full(len(part[0]), k))
             if found:
                 first, last, anchor, stretch = map(np.concatenate, zip(*found))
+                order = np.lexsort((stretch, anchor))
+                first, last, anchor, stretch, own = (x[order] for x in (first, last, anchor, stretch, np.concatenate(row)))
+                count = sizes(anchor, stretch)
+                state = np.where(count == 1, 0, np.where(count > 1, 1, 2))
+                anchor = np.where(state == 2, stretch ^ (own * 0x9E3779B97F4A7 + first * 0x5851F42D4C9), anchor)
                 yield pa.RecordBatch.from_arrays([
-                    *(batch.column(c).take(pa.array(np.concatenate(row))) for c in ("doc_id", "version")), pa.array(anchor), pa.array(stretch),
-                    pa.array(first, pa.int64()), pa.array(last, pa.int64())], ["doc_id", "version", "anchor", "stretch", "first", "last"])
+                    *(batch.column(c).take(pa.array(own)) for c in ("doc_id", "version")), pa.array(anchor), pa.array(stretch),
+                    pa.array(first, pa.int64()), pa.array(last, pa.int64()), pa.array(state, pa.int32())],
+                    ["doc_id", "version", "anchor", "stretch", "first", "last", "state"])
 
-    return docs.mapInArrow(blocks, f"doc_id {id_type(docs)}, version int, anchor long, stretch long, first long, last long")
+    return docs.mapInArrow(blocks, f"doc_id {id_type(docs)}, version int, anchor long, stretch long, first long, last long, state int")
 
 
-def windows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """doc_id, version, start, hash, proof of every window that wanted (doc_id, version, spans of first and last) asks for."""
+def sorted_out(found: DataFrame) -> DataFrame:
+    """doc_id, version, anchor, first, last, edge of repeated stretches, and (edge true) of one stretch of each kind at anchors with several."""
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashers = [Hasher(base) for base in BASES]
+        for table in groups(batches, 100_000):
+            state = table.column("state").to_numpy()
+            scattered = table.filter(pa.array(state == 2))
+            table = table.filter(pa.array(state != 2))
+            anchor, stretch, state = (table.column(c).to_numpy() for c in ("anchor", "stretch", "state"))
+            whole = edge = np.zeros(0, bool)
+            if len(anchor):
+                count = sizes(anchor, stretch)
+                start = np.flatnonzero(count > 0)
+                known = np.repeat(np.maximum.reduceat(state, start) > 0, count[start])
+                whole = known | (np.abs(count) > 1)
+                kinds = np.add.reduceat(count > 0, at := np.flatnonzero(sizes(anchor) > 0))
+                edge = (count > 0) & np.repeat(kinds > 1, np.diff(at, append=len(anchor)))
+            for rows, is_edge in ((scattered, False), (table.filter(pa.array(whole)), False), (table.filter(pa.array(edge)), True)):
+                rows = rows.select(["doc_id", "version", "anchor", "first", "last"]).append_column("edge", pa.array(np.full(len(rows), is_edge)))
+                yield from rows.to_batches()
+
+    ordered = found.repartition("anchor").sortWithinPartitions("anchor", "stretch")
+    return ordered.mapInArrow(blocks, f"doc_id {id_type(found)}, version int, anchor long, first long, last long, edge boolean")
+
+
+def compared(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """doc_id, version, first, last of the windows that stretches around one anchor share.
+
+    wanted: doc_id, version, spans (anchor, first, last).
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", BLOCK_BYTES):
             data, offsets = text_buffers(batch.column("text"))
-            for k, spans in enumerate(batch.column("spans").to_pylist()):
-                own = data[offsets[k]:offsets[k + 1]]
-                for span in spans:
-                    part = own[span["first"]:span["last"] + LENGTH]
-                    start = np.arange(len(part) - LENGTH + 1)
-                    hashes = [pa.array(h.of(h.prefixes(part), start, start + LENGTH).view(np.int64)) for h in hashers]
-                    ids = [batch.column(c).take(pa.array(np.full(len(start), k))) for c in ("doc_id", "version")]
-                    yield pa.RecordBatch.from_arrays([*ids, pa.array(span["first"] + start), *hashes], ["doc_id", "version", "start", "hash", "proof"])
+            spans = batch.column("spans")
+            row = np.repeat(np.arange(batch.num_rows), np.diff(spans.offsets.to_numpy()))
+            anchor, first, last = (spans.flatten().field(c) for c in ("anchor", "first", "last"))
+            parts = [data[a:b].tobytes() for a, b in zip(offsets[row] + first.to_numpy(), offsets[row] + last.to_numpy() + LENGTH)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(row)) for c in ("doc_id", "version")), anchor, first, pa.array(parts, pa.binary())],
+                                             ["doc_id", "version", "anchor", "first", "bytes"])
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashers = [Hasher(base) for base in BASES]
+        for table in groups(batches, 2_000):
+            parts = table.column("bytes").to_pylist()
+            count = np.array([len(p) - LENGTH + 1 for p in parts])
+            row = np.repeat(np.arange(len(parts)), count)
+            start = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+            hashes = []
+            for h in hashers:
+                own = [np.arange(n) for n in count]
+                hashes.append(np.concatenate([h.of(h.prefixes(np.frombuffer(p, np.uint8)), k, k + LENGTH) for p, k in zip(parts, own)]).view(np.int64))
+            order = np.lexsort((*hashes, table.column("anchor").to_numpy()[row]))
+            again = np.zeros(len(row), bool)
+            again[order] = np.abs(sizes(table.column("anchor").to_numpy()[row][order], *(h[order] for h in hashes))) > 1
+            # Neighbouring windows become one range.
+            at = np.flatnonzero(again)
+            new = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (np.diff(row[at], prepend=-1) != 0))
+            begin, end = at[new], at[np.append(new[1:], len(at)) - 1] if len(at) else at
+            rows = table.select(["doc_id", "version", "first"]).take(pa.array(row[begin]))
+            offset = rows.column("first").to_numpy()
+            rows = rows.select(["doc_id", "version"]).append_column("first", pa.array(offset + start[begin])).append_column("last", pa.array(offset + start[end]))
+            yield from rows.to_batches()
 
     asked = docs.join(bounded_broadcast(wanted), same_row(docs, wanted)).select(docs["doc_id"], docs["version"], "text", "spans")
-    return asked.mapInArrow(blocks, f"doc_id {id_type(docs)}, version int, start long, hash long, proof long")
+    stretches = asked.mapInArrow(cut, f"doc_id {id_type(docs)}, version int, anchor long, first long, bytes binary")
+    return stretches.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(blocks, f"doc_id {id_type(docs)}, version int, first long, last long")
 
 
 def repeated(docs: DataFrame) -> DataFrame:
     """doc_id, version, first, last: ranges of window starts whose LENGTH bytes start anywhere else too."""
-    found = anchors(docs)
-    often = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    found = staged(found.join(often, "anchor"), "anchors")
-    kinds = staged(found.groupBy("anchor", "stretch").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "version", "first", "last")).alias("one")), "stretches")
-    whole = found.join(kinds.where("n > 1").select("anchor", "stretch"), ["anchor", "stretch"]).select("doc_id", "version", "first", "last")
-    # Anchors with several kinds of surroundings: one of each kind is compared with the others.
-    mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
-    edges = kinds.join(mixed, "anchor").select("one.*").groupBy("doc_id", "version").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    each = staged(windows(docs, edges), "windows")
-    equal = each.groupBy("hash", "proof").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash", "proof")
-    return whole.union(each.join(equal, ["hash", "proof"]).select("doc_id", "version", "start", F.col("start").alias("last")))
+    found = staged(sorted_out(anchors(docs)), "stretches")
+    edges = found.where("edge").groupBy("doc_id", "version").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("spans"))
+    return found.where("not edge").select("doc_id", "version", "first", "last").union(compared(docs, edges))
 
 
 def without_repeats(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
