@@ -35,8 +35,10 @@ class _Target:
 
 
 def _bucket(v, t: _Target, buckets: int):
-    width = (t.hi - t.lo) / buckets
-    raw = F.floor((v - F.lit(t.lo)) / F.lit(width)).cast("long")
+    # Halved where the plain range would overflow.
+    scale = 1.0 if math.isfinite(t.hi - t.lo) else 0.5
+    width = (t.hi * scale - t.lo * scale) / buckets
+    raw = F.floor((v * F.lit(scale) - F.lit(t.lo * scale)) / F.lit(width)).cast("long")
     return F.least(F.greatest(raw, F.lit(0)), F.lit(buckets - 1))
 
 
@@ -105,6 +107,8 @@ def order_statistics(df: DataFrame, requests: dict[str, list[int]],
                     seen += r["n"]
 
     pending = [t for t in targets if t.value is None]
+    if any(t.inside > fetch_limit for t in pending):
+        raise RuntimeError("the range of values did not narrow; refusing to fetch them all")
     if pending:
         groups = {}
         for t in pending:

@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as _dt
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -52,11 +53,17 @@ def publish_run(run: ChurnRun, out_root: str, run_id: str, run_ts: _dt.datetime)
     marker.write.mode("overwrite").parquet(f"{out_root}/_runs/run={run_id}")
 
 
+# Error conditions of a folder that has not been written to; any other failure is one.
+NOTHING_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def latest_run(spark: SparkSession, out_root: str) -> str | None:
     """The newest run whose outputs are complete, or None."""
     try:
-        row = spark.read.parquet(f"{out_root}/_runs").agg(F.max("run_id")).first()
-    except Exception:
+        row = spark.read.parquet(f"{out_root}/_runs").agg(F.max_by("run_id", "run_ts")).first()
+    except AnalysisException as error:
+        if error.getCondition() not in NOTHING_YET:
+            raise
         return None
     return row[0] if row else None
 
@@ -136,7 +143,9 @@ def received_tables(spark: SparkSession, out_root: str, columns: dict[str, list[
     for table, cols in columns.items():
         try:
             out[table] = spark.read.parquet(received_path(out_root, table)).select(*cols)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() not in NOTHING_YET:
+                raise
             out[table] = None
     return out
 

@@ -45,3 +45,9 @@ def test_hand_cases(spark):
     assert (p50, p75, p90) == pytest.approx((0.55, 0.775, 0.91))
     empty = spark.createDataFrame([(None,)], "v double")
     assert exact_medians(empty, ["v"])["v"] == (None, 0)
+
+
+def test_values_at_both_ends_of_the_number_range(spark):
+    values = [1.5e308, -1.5e308] + [float(k) for k in range(200)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    assert order_statistics(df, {"v": [100]}, buckets=16, fetch_limit=20)[("v", 100)] == sorted(values)[100]
