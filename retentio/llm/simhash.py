@@ -31,7 +31,9 @@ from retentio.llm.texts import id_and_text, slices, staged, text_buffers
 WORDS = 4
 SEED = 42
 MOST_BITS = 4
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 2_000_000
+# Shingles hashed at a time, so that a very long text needs little more memory than its words.
+SHINGLES = 25_000
 # Groups at an anchor up to this size are compared member by member, larger ones cluster by cluster.
 SMALL_GROUP = 12
 
@@ -54,19 +56,21 @@ def fingerprint(text: bytes) -> int:
     """The majority bits of the hashes of all word shingles, as a signed number; zero without words."""
     import xxhash
 
-    words = text.lower().split()
-    if not words:
+    joined = b" ".join(text.lower().split())
+    if not joined:
         return 0
-    joined = b" ".join(words)
-    ends = np.append(np.flatnonzero(np.frombuffer(joined, np.uint8) == 0x20), len(joined))
-    starts = np.append(0, ends[:-1] + 1)
-    last = ends[min(WORDS, len(words)) - 1:].tolist()
+    gaps = np.flatnonzero(np.frombuffer(joined, np.uint8) == 0x20)
+    starts, ends = np.append(0, gaps + 1), np.append(gaps, len(joined))
+    last = ends[min(WORDS, len(ends)) - 1:]
     digest = xxhash.xxh64_digest
-    hashes = np.frombuffer(b"".join([digest(joined[a:b], SEED) for a, b in zip(starts.tolist(), last)]), ">u8").astype(np.uint64)
-    # Eight counters of one byte share a word; they are read out before they can overflow.
-    lanes = (hashes >> np.arange(8, dtype=np.uint64)[:, None]) & np.uint64(0x0101010101010101)
-    counts = np.add.reduceat(lanes, np.arange(0, len(hashes), 255), axis=1).view(np.uint8).reshape(8, -1, 8).sum(axis=1)
-    return int(np.packbits(counts.T.ravel() * 2 > len(hashes), bitorder="little").view(np.int64)[0])
+    counts = np.zeros((8, 8), np.uint64)
+    for at in range(0, len(last), SHINGLES):
+        pairs = zip(starts[at:at + SHINGLES].tolist(), last[at:at + SHINGLES].tolist())
+        hashes = np.frombuffer(b"".join([digest(joined[a:b], SEED) for a, b in pairs]), ">u8").astype(np.uint64)
+        # Eight counters of one byte share a word; they are read out before they can overflow.
+        lanes = (hashes >> np.arange(8, dtype=np.uint64)[:, None]) & np.uint64(0x0101010101010101)
+        counts += np.add.reduceat(lanes, np.arange(0, len(hashes), 255), axis=1).view(np.uint8).reshape(8, -1, 8).sum(axis=1)
+    return int(np.packbits(counts.T.ravel() * 2 > len(last), bitorder="little").view(np.int64)[0])
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
@@ -196,7 +200,9 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
                 kept, held = [(anchor[cut:], own[cut:])], len(anchor) - cut
         yield from links()
 
-    met = prints.select("fingerprint").mapInArrow(to_anchors, "anchor long, fingerprint long")
+    # Each fingerprint turns into thousands of anchor rows, so even a small table is dealt out to all tasks.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = prints.select("fingerprint").repartition(tasks, "fingerprint").mapInArrow(to_anchors, "anchor long, fingerprint long")
     return met.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "a long, b long").distinct()
 
 
