@@ -127,13 +127,23 @@ def area_under_roc(roc: DataFrame) -> float:
     return float(np.sum(np.diff(x) * (y[1:] + y[:-1]) / 2.0)) if len(pts) > 1 else 0.0
 
 
-def model_metrics(sample: DataFrame) -> dict:
-    """auc, acc, prec, rec, f1, tp, fp, tn, fn and best_t on the sample."""
+def best_threshold(sample: DataFrame) -> float:
+    """The lowest grid threshold with the highest F1, or the default where F1 is 0 everywhere."""
     sweep = threshold_sweep(sample).select("j", "t", "f1").collect()
     best_f1, best_t = 0.0, config.DEFAULT_THRESHOLD
     for r in sorted(sweep, key=lambda r: r["j"]):
         if r["f1"] > best_f1:
             best_f1, best_t = r["f1"], r["t"]
+    return best_t
+
+
+def model_metrics(sample: DataFrame) -> dict:
+    """auc, acc, prec, rec, f1, tp, fp, tn, fn and best_t on the sample."""
+    return metrics_at(sample, best_threshold(sample))
+
+
+def metrics_at(sample: DataFrame, best_t: float) -> dict:
+    """The same figures with a threshold chosen elsewhere."""
     cls = F.col("Churn") == 1
     pred = F.col("p") >= F.lit(best_t)
     row = sample.agg(

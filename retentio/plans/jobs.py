@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from retentio import config
-from retentio.operators import audits, evaluation, features, model, profiles, reports, responses
+from retentio.operators import audits, evaluation, features, model, profiles, reports, responses, trends
 from retentio.plans.scoring import report_for, run_for
 from retentio.sources import tables as src
 
@@ -315,6 +315,17 @@ def monthly_satisfaction_trend(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_satisfaction_trend(run_for(spark, root).responses)
 
 
+def executive_kpi_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Net promoter score and positive CSAT share per month, with the change from the month before."""
+    return trends.executive_kpi_trend(run_for(spark, root).responses)
+
+
+def nps_shift_after_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """Mean NPS answer just before and just after interactions, per journey stage."""
+    run = run_for(spark, root)
+    return trends.nps_shift_after_interactions(run.tables.interacciones, run.responses)
+
+
 def stage_satisfaction_report(spark: SparkSession, root: str) -> DataFrame:
     """Answer-level NPS and CSAT per pre-churn stage."""
     return reports.stage_satisfaction_report(run_for(spark, root).responses)
@@ -370,8 +381,6 @@ def column_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-
-
 # ------------------------------------------------------------------ exports
 
 def _scored_schema(spark: SparkSession, root: str):

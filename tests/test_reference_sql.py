@@ -73,6 +73,8 @@ KEYS = {
     "feature_importance": ["feature"],
     "risk_drivers": ["row_seq"],
     "alert_digest": ["run_date"],
+    "executive_kpi_trend": ["month"],
+    "nps_shift_after_interactions": ["stage"],
 }
 
 
