@@ -143,8 +143,9 @@ def tier_distribution(scored: DataFrame, segment: str = config.ALL_SEGMENTS) ->
 
 def alert_name_search(alerts: DataFrame, pattern: str | None) -> DataFrame:
     """Alerts whose company name matches a regular expression anywhere,
-    case-insensitively with Unicode case folding; '' keeps every alert."""
-    if not pattern:
+    case-insensitively with Unicode case folding; '' keeps every alert, and so
+    does a table without names."""
+    if not pattern or "Razon_Social" not in alerts.columns:
         return alerts
     return alerts.filter(F.coalesce(F.col("Razon_Social").rlike("(?iu)" + pattern), F.lit(False)))
 
@@ -180,17 +181,15 @@ ALERT_TABLE_LABELS = {
 
 
 def alert_table(alerts: DataFrame) -> DataFrame:
-    """The alert columns users see, under their display labels (those present);
-    labels with a dot need backticks when referred to by name."""
+    """The alert columns users see, under their display labels (those present), and
+    the rank; labels with a dot need backticks when referred to by name."""
     return alerts.select(*[F.col(c).alias(label) for c, label in ALERT_TABLE_LABELS.items()
-                           if c in alerts.columns])
+                           if c in alerts.columns], "rank")
 
 
 def top_alerts(alerts: DataFrame, pattern: str | None = None, k: int = config.TOP_ALERTS) -> DataFrame:
     """The first k alerts after the name search, as the labelled alert table plus rank."""
-    top = alert_name_search(alerts, pattern).orderBy("rank").limit(k)
-    labelled = [F.col(c).alias(label) for c, label in ALERT_TABLE_LABELS.items() if c in top.columns]
-    return top.select(*labelled, "rank")
+    return alert_table(alert_name_search(alerts, pattern).orderBy("rank").limit(k))
 
 
 def portfolio_headline(scored: DataFrame, metrics: dict, run_ts) -> DataFrame:

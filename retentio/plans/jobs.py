@@ -21,6 +21,18 @@ def _tables(spark: SparkSession, root: str, fmt: str = "parquet") -> src.SourceT
     return run_for(spark, root, fmt).tables
 
 
+def _within(spark: SparkSession, root: str, segment: str) -> tuple[DataFrame, str]:
+    """The scored customers and the segment to keep: all when the customer sheet has no segments."""
+    run = run_for(spark, root)
+    return run.scored, segment if "Segmento" in run.tables.clientes.columns else config.ALL_SEGMENTS
+
+
+def _shown_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The alerts without the text columns that the customer sheet lacks."""
+    run = run_for(spark, root)
+    return run.alerts.drop(*({"Razon_Social", "Segmento"} - set(run.tables.clientes.columns)))
+
+
 def _raw(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> DataFrame:
     return src.raw_table(spark, root, table, fmt)
 
@@ -197,19 +209,20 @@ def alert_list(spark: SparkSession, root: str) -> DataFrame:
 
 
 def alert_name_search(spark: SparkSession, root: str, pattern: str = "") -> DataFrame:
-    """Alerts whose company name matches a regular expression."""
-    return reports.alert_name_search(run_for(spark, root).alerts, pattern)
+    """Alerts whose company name matches a regular expression; all of them when the customer sheet has no names."""
+    run = run_for(spark, root)
+    return reports.alert_name_search(run.alerts, pattern if "Razon_Social" in run.tables.clientes.columns else None)
 
 
 def top_alerts(spark: SparkSession, root: str, pattern: str = "") -> DataFrame:
     """The first eight alerts after the company-name search (segment ignored)."""
-    return reports.top_alerts(run_for(spark, root).alerts, pattern)
+    return reports.top_alerts(_shown_alerts(spark, root), pattern)
 
 
 def top_customers(spark: SparkSession, root: str, segment: str = config.ALL_SEGMENTS,
                   tiers=config.ALERT_TIERS) -> DataFrame:
     """The 100 highest-risk customers after the segment and tier filters."""
-    return reports.top_customers(run_for(spark, root).scored, segment, tiers).drop("p")
+    return reports.top_customers(*_within(spark, root, segment), tiers).drop("p")
 
 
 def churn_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -220,12 +233,12 @@ def churn_rate(spark: SparkSession, root: str) -> DataFrame:
 def portfolio_counts(spark: SparkSession, root: str, segment: str = config.ALL_SEGMENTS,
                      tiers=config.ALERT_TIERS) -> DataFrame:
     """Customers, alerts, critical customers and the filtered list size."""
-    return reports.portfolio_counts(run_for(spark, root).scored, segment, tiers)
+    return reports.portfolio_counts(*_within(spark, root, segment), tiers)
 
 
 def tier_summary(spark: SparkSession, root: str, segment: str = config.ALL_SEGMENTS) -> DataFrame:
     """Four rows: customers, observed churn, band and action per tier."""
-    return reports.tier_summary(run_for(spark, root).scored, segment)
+    return reports.tier_summary(*_within(spark, root, segment))
 
 
 def low_csat_share(spark: SparkSession, root: str) -> DataFrame:
@@ -235,12 +248,12 @@ def low_csat_share(spark: SparkSession, root: str) -> DataFrame:
 
 def journey_nps(spark: SparkSession, root: str, segment: str = config.ALL_SEGMENTS) -> DataFrame:
     """Mean NPS per journey stage across customers."""
-    return reports.journey_nps(run_for(spark, root).scored, segment)
+    return reports.journey_nps(*_within(spark, root, segment))
 
 
 def journey_csat(spark: SparkSession, root: str, segment: str = config.ALL_SEGMENTS) -> DataFrame:
     """Mean CSAT per journey stage across customers, on a 0-100 scale."""
-    return reports.journey_csat(run_for(spark, root).scored, segment)
+    return reports.journey_csat(*_within(spark, root, segment))
 
 
 def journey_by_segment(spark: SparkSession, root: str) -> DataFrame:
@@ -250,17 +263,17 @@ def journey_by_segment(spark: SparkSession, root: str) -> DataFrame:
 
 def risk_histogram(spark: SparkSession, root: str, segment: str = config.ALL_SEGMENTS) -> DataFrame:
     """Churn probability in 40 equal bins, split by tier."""
-    return reports.risk_histogram(run_for(spark, root).scored, segment)
+    return reports.risk_histogram(*_within(spark, root, segment))
 
 
 def churn_by_segment(spark: SparkSession, root: str, segment: str = config.ALL_SEGMENTS) -> DataFrame:
     """Observed churn percent per segment."""
-    return reports.churn_by_segment(run_for(spark, root).scored, segment)
+    return reports.churn_by_segment(*_within(spark, root, segment))
 
 
 def tier_distribution(spark: SparkSession, root: str, segment: str = config.ALL_SEGMENTS) -> DataFrame:
     """Customers per tier present, with share and rank."""
-    return reports.tier_distribution(run_for(spark, root).scored, segment)
+    return reports.tier_distribution(*_within(spark, root, segment))
 
 
 def segment_tier_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -399,8 +412,8 @@ def export_customers(spark: SparkSession, root: str, path: str, segment: str = c
                      tiers=config.ALERT_TIERS) -> str:
     """Writes the filtered customer list, unsorted and uncut, as one CSV file."""
     from retentio.sources.sinks import write_csv
-    rows = reports.filtered_customers(run_for(spark, root).churn_scores(), segment, tiers)
-    return write_csv(rows, path)
+    rows = reports.filtered_customers(*_within(spark, root, segment), tiers)
+    return write_csv(rows.select(*config.SCORED_TABLE_COLUMNS), path)
 
 
 def alert_csv_export(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:

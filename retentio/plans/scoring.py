@@ -25,7 +25,7 @@ from retentio.functions.columns import pct1
 from retentio.operators import evaluation, features, model, profiles, risk
 from retentio.operators.responses import responses_conformed
 from retentio.session import materialize
-from retentio.sources.tables import SourceCheckError, SourceTables, load_tables, source_report
+from retentio.sources.tables import SourceCheckError, SourceTables, load_tables, source_report, source_snapshot
 
 SOLVERS = ("fixed_step", "converged")
 
@@ -151,31 +151,55 @@ class ChurnRun:
 
 _RUNS: dict[tuple, ChurnRun] = {}
 _REPORTS: dict[tuple, list[dict]] = {}
+_SNAPSHOTS: dict[tuple, tuple] = {}
 _RUNS_LOCK = threading.RLock()
 
 
-def report_for(spark: SparkSession, root: str, fmt: str = "parquet") -> list[dict]:
-    """The load report of a source folder, computed once per session."""
-    key = (id(spark), spark.sparkContext.applicationId, root, fmt)
+def _folder(spark: SparkSession, root: str, fmt: str) -> tuple:
+    return (id(spark), spark.sparkContext.applicationId, root, fmt)
+
+
+def forget_runs(spark: SparkSession, root: str, fmt: str = "parquet") -> None:
+    """Drops the load report and every run over a source folder, whatever its solver.
+
+    Their cached tables are released; frames handed out earlier stay valid:
+    they recompute from lineage or read their checkpoint.
+    """
+    folder = _folder(spark, root, fmt)
     with _RUNS_LOCK:
-        if key not in _REPORTS:
-            _REPORTS[key] = source_report(spark, root, fmt)
-        return _REPORTS[key]
+        _REPORTS.pop(folder, None)
+        _SNAPSHOTS.pop(folder, None)
+        for key in [k for k in _RUNS if k[:4] == folder]:
+            _RUNS.pop(key).release()
 
 
-def _key(spark: SparkSession, root: str, fmt: str, solver: str, exact_quantiles: bool) -> tuple:
-    return (id(spark), spark.sparkContext.applicationId, root, fmt, solver, exact_quantiles)
+def _follow_source(spark: SparkSession, root: str, fmt: str) -> tuple:
+    """Forgets what was computed from a folder whose files have changed since."""
+    folder, now = _folder(spark, root, fmt), source_snapshot(spark, root, fmt)
+    if _SNAPSHOTS.get(folder) != now:
+        forget_runs(spark, root, fmt)
+        _SNAPSHOTS[folder] = now
+    return folder
+
+
+def report_for(spark: SparkSession, root: str, fmt: str = "parquet") -> list[dict]:
+    """The load report of a source folder, computed once per session and snapshot."""
+    with _RUNS_LOCK:
+        folder = _follow_source(spark, root, fmt)
+        if folder not in _REPORTS:
+            _REPORTS[folder] = source_report(spark, root, fmt)
+        return _REPORTS[folder]
 
 
 def run_for(spark: SparkSession, root: str, fmt: str = "parquet", solver: str = "fixed_step",
             exact_quantiles: bool = True) -> ChurnRun:
-    """The cached run for this session and source snapshot."""
-    key = _key(spark, root, fmt, solver, exact_quantiles)
+    """The run for this session and the folder's present files, cached until they change."""
     with _RUNS_LOCK:
+        folder = _follow_source(spark, root, fmt)
+        key = (*folder, solver, exact_quantiles)
         run = _RUNS.get(key)
         if run is None:
-            sibling = next((r for k, r in _RUNS.items()
-                            if k[:4] == key[:4] and k[5] == exact_quantiles), None)
+            sibling = next((r for k, r in _RUNS.items() if k[:4] == folder and k[5] == exact_quantiles), None)
             if sibling is not None:
                 tables = sibling.tables
             else:
@@ -188,23 +212,3 @@ def run_for(spark: SparkSession, root: str, fmt: str = "parquet", solver: str =
                 run.share_inputs(sibling)
             _RUNS[key] = run
         return run
-
-
-def register_run(run: ChurnRun, root: str, fmt: str = "parquet") -> ChurnRun:
-    """Makes `run` the cached run for its session and root; a run it replaces
-    releases its cached tables (frames handed out earlier stay valid: they
-    recompute from lineage or read their checkpoint)."""
-    key = _key(run.spark, root, fmt, run.solver, run.exact_quantiles)
-    with _RUNS_LOCK:
-        old = _RUNS.get(key)
-        _RUNS[key] = run
-    if old is not None and old is not run:
-        old.release()
-    return run
-
-
-def forget_runs() -> None:
-    """Drops every cached run (for example after the source tables changed)."""
-    with _RUNS_LOCK:
-        _RUNS.clear()
-        _REPORTS.clear()

@@ -78,6 +78,20 @@ def path_exists(spark: SparkSession, path: str) -> bool | None:
         return None
 
 
+def source_snapshot(spark: SparkSession, root: str, fmt: str = "parquet") -> tuple:
+    """Size, file count and time of every table present; differs once a table has changed."""
+    paths = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for name in (n for names in TABLE_NAMES.values() for n in names):
+        path = paths(table_path(root, name, fmt))
+        files = path.getFileSystem(conf)
+        if files.exists(path):
+            content = files.getContentSummary(path)
+            found.append((name, content.getLength(), content.getFileCount(), files.getFileStatus(path).getModificationTime()))
+    return tuple(found)
+
+
 def _file_columns(spark: SparkSession, path: str, fmt: str) -> list[str] | None:
     """Column names of a table, or None when it does not exist.
 

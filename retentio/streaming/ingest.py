@@ -156,13 +156,14 @@ ANSWER_SHEETS = {"Encuestas": "encuestas", "Preguntas": "preguntas", "Respuestas
 
 def response_ingest_stream(spark: SparkSession, root: str, out: str, checkpoint: str,
                            available_now: bool = False, every: str = "30 seconds",
-                           with_stage_means: bool = False) -> StreamingQuery:
+                           with_stage_means: bool = False, with_daily_scores: bool = False) -> StreamingQuery:
     """Resolves streamed answers against the surveys and questions received so far.
 
     Each batch resolves its new answers, plus earlier answers whose survey or
     question key received a new row in this batch (their stage or metric may
     change), and upserts them into `<out>/clean` by row_seq. Unusable scores of
-    new answers go to `<out>/quarantine`.
+    new answers go to `<out>/quarantine`. Daily scores, if asked for, are
+    worked out anew for the days of all answers written.
     """
     columns = {t: list(src.raw_table(spark, root, t).columns) for t in ANSWER_SHEETS}
 
@@ -192,12 +193,16 @@ def response_ingest_stream(spark: SparkSession, root: str, out: str, checkpoint:
             encuestas=_conformed_or_empty(spark, got["Encuestas"], "Encuestas", columns),
             preguntas=_conformed_or_empty(spark, got["Preguntas"], "Preguntas", columns),
             respuestas=conform(affected, "Respuestas"))
-        clean = responses_conformed(tables).select(*RESPONSES_CONFORMED_COLUMNS)
+        clean = responses_conformed(tables).drop("Respuesta")
         write_changes(clean, f"{out}/clean", batch_id)
         write_changes(audits.response_score_quarantine(conform(new, "Respuestas")), f"{out}/quarantine", batch_id)
         if with_stage_means:
             write_changes(stage_score_means(current(spark, f"{out}/clean", ["row_seq"])),
                           f"{out}/means", batch_id)
+        if with_daily_scores:
+            written = spark.read.schema(clean.schema).parquet(f"{out}/clean/batch={batch_id:012d}")
+            days = written.select(utc_day("Marca_Temporal").alias("day")).distinct()
+            write_changes(daily_totals(current(spark, f"{out}/clean", ["row_seq"]), days), f"{out}/daily", batch_id)
 
     frame = sheets_stream(spark, root, ANSWER_SHEETS)
     return _start(frame, process, checkpoint, available_now, every)
@@ -245,36 +250,33 @@ def streaming_stage_score_means(spark: SparkSession, root: str, out: str | None
 
 # ---------------------------------------------------------------- daily scores
 
-def daily_scores_stream(spark: SparkSession, root: str, out: str, checkpoint: str,
-                        available_now: bool = False, every: str = "30 seconds") -> StreamingQuery:
-    """Daily answer volume and score sums per metric as streaming state.
+def daily_totals(clean: DataFrame, days: DataFrame) -> DataFrame:
+    """One row for each of the given days: its answers, scores and score sum by metric.
 
-    Answers are resolved with a stream-static join against the question and
-    survey lookups; the day is the UTC date of the answer's own timestamp, so
-    a late answer updates its own day.
+    A day stays listed when revised surveys leave it without answers, so that the
+    new row replaces the old one.
     """
-    tables = src.load_tables(spark, root, check=False)
-    answers = conform(table_stream(spark, root, src.find_table(spark, root, "Respuestas")[0]), "Respuestas")
-    resolved = responses_conformed(tables.replace(respuestas=answers))
-    rows = (resolved.filter(F.col("pre_churn") & F.col("Tipo_Metrica").isin(*config.METRICS)
-                            & F.col("Marca_Temporal").isNotNull())
-            .select(utc_day("Marca_Temporal").alias("day"), F.col("Tipo_Metrica").alias("metric"), "Score"))
-    daily = rows.groupBy("day", "metric").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count("Score").alias("n_scores"),
-        F.sum("Score").alias("sum_score"))
-    return _start(daily, lambda df, bid: write_changes(df, out, bid), checkpoint, available_now, every,
-                  mode="update")
+    def totals(metric: str):
+        of = F.col("pre_churn") & (F.col("Tipo_Metrica") == metric)
+        score = F.when(of, F.col("Score"))
+        return F.struct(F.lit(metric).alias("metric"), count_where(of).alias("n_rows"),
+                        F.count(score).alias("n_scores"), F.avg(score).alias("mean_score"))
+
+    dated = clean.withColumn("day", utc_day("Marca_Temporal")).join(days, "day", "left_semi")
+    return dated.groupBy("day").agg(F.array(*[totals(m) for m in config.METRICS]).alias("totals"))
 
 
 def daily_scores_current(spark: SparkSession, out: str) -> DataFrame:
-    c = current(spark, out, ["day", "metric"])
-    return c.select("day", "metric", "n_rows", "n_scores",
-                    F.when(F.col("n_scores") > 0, F.col("sum_score") / F.col("n_scores")).alias("mean_score"))
+    return current(spark, out, ["day"]).selectExpr("day", "inline(totals)").filter(F.col("n_rows") > 0)
 
 
 def streaming_daily_scores(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Daily NPS and CSAT volume and mean by answer time, late answers included."""
+    """Daily NPS and CSAT volume and mean by answer time.
+
+    Late answers count in their own day, and answers whose survey or question
+    arrives later are counted then.
+    """
     out = out or scratch_dir(spark, "daily-scores")
-    _run_to_end(daily_scores_stream(spark, root, f"{out}/daily", f"{out}/_checkpoint", available_now=True))
+    _run_to_end(response_ingest_stream(spark, root, out, f"{out}/_checkpoint", available_now=True,
+                                       with_daily_scores=True))
     return daily_scores_current(spark, f"{out}/daily")
-

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retentio.operators import evaluation, reports
-from retentio.plans.scoring import ChurnRun, register_run
+from retentio.plans.scoring import ChurnRun, forget_runs, run_for
 from retentio.session import scratch_dir
 from retentio.sources import tables as src
 
@@ -80,16 +80,14 @@ def refresh_now(spark: SparkSession, source_root: str, out_root: str, fmt: str =
                 run_ts: _dt.datetime | None = None) -> DataFrame:
     """Validates, rebuilds, retrains, scores and publishes one run; returns its scores.
 
-    The sheets are read afresh, and the new run replaces the session's cached
-    run for this folder, so later jobs see the refreshed snapshot. Raises
+    The sheets are read afresh, and the new run replaces all that the session
+    has cached for this folder, so later jobs see the refreshed snapshot. Raises
     SourceCheckError (writing nothing) when a sheet is missing or empty.
     """
-    report = src.source_report(spark, source_root, fmt)
-    if not report[0]["run_ok"]:
-        raise src.SourceCheckError(report)
+    forget_runs(spark, source_root, fmt)
+    run = run_for(spark, source_root, fmt)
     ts = run_ts or _dt.datetime.now(_dt.timezone.utc)
     run_id = new_run_id(ts)
-    run = register_run(ChurnRun(spark, src.load_tables(spark, source_root, fmt, check=False)), source_root, fmt)
     publish_run(run, out_root, run_id, ts)
     return read_output(spark, out_root, "scores", run_id)
 

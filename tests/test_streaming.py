@@ -85,8 +85,16 @@ def test_answers_revised_when_survey_rows_arrive_later(spark, sf0001, tmp_dir):
     assert quarantined == audits.response_score_quarantine(tables.respuestas).count()
 
 
-def test_daily_scores_match_batch(spark, sf0001, tmp_dir):
-    got = rows_of(ingest.streaming_daily_scores(spark, sf0001, f"{tmp_dir}/out"))
+def test_daily_scores_match_batch_when_surveys_arrive_later(spark, sf0001, tmp_dir):
+    src_dir = f"{tmp_dir}/src"
+    for t in ("preguntas", "respuestas"):
+        spark.read.parquet(f"{sf0001}/{t}.parquet").write.parquet(f"{src_dir}/{t}.parquet")
+    enc = spark.read.parquet(f"{sf0001}/encuestas.parquet")
+    enc.filter("row_seq % 2 = 0").write.parquet(f"{src_dir}/encuestas.parquet")
+    early = rows_of(ingest.streaming_daily_scores(spark, src_dir, f"{tmp_dir}/out"))
+    enc.filter("row_seq % 2 = 1").write.mode("append").parquet(f"{src_dir}/encuestas.parquet")
+    got = rows_of(ingest.streaming_daily_scores(spark, src_dir, f"{tmp_dir}/out"))
+    assert sum(r["n_rows"] for r in early) < sum(r["n_rows"] for r in got)
     resp = responses.responses_conformed(src.load_tables(spark, sf0001))
     from retentio.functions.columns import utc_day
     want = (resp.filter(F.col("pre_churn") & F.col("Tipo_Metrica").isin("NPS", "CSAT")
