@@ -17,7 +17,7 @@ from retentio.plans.scoring import report_for, run_for
 from retentio.sources import tables as src
 
 
-def _tables(spark: SparkSession, root: str, fmt: str = "parquet") -> src.SourceTables:
+def _tables(spark: SparkSession, root: str, fmt: str | None = None) -> src.SourceTables:
     return run_for(spark, root, fmt).tables
 
 
@@ -33,8 +33,8 @@ def _shown_alerts(spark: SparkSession, root: str) -> DataFrame:
     return run.alerts.drop(*({"Razon_Social", "Segmento"} - set(run.tables.clientes.columns)))
 
 
-def _raw(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> DataFrame:
-    return src.raw_table(spark, root, table, fmt)
+def _raw(spark: SparkSession, root: str, table: str, fmt: str | None = None) -> DataFrame:
+    return src.raw_table(spark, root, table, fmt or src.source_format(spark, root))
 
 
 # ------------------------------------------------------------------ sources

@@ -25,7 +25,8 @@ from retentio.functions.columns import pct1
 from retentio.operators import evaluation, features, model, profiles, risk
 from retentio.operators.responses import responses_conformed
 from retentio.session import materialize
-from retentio.sources.tables import SourceCheckError, SourceTables, load_tables, source_report, source_snapshot
+from retentio.sources.tables import (SourceTables, load_tables, require_tables, source_format, source_report,
+                                      source_snapshot)
 
 SOLVERS = ("fixed_step", "converged")
 
@@ -159,13 +160,13 @@ def _folder(spark: SparkSession, root: str, fmt: str) -> tuple:
     return (id(spark), spark.sparkContext.applicationId, root, fmt)
 
 
-def forget_runs(spark: SparkSession, root: str, fmt: str = "parquet") -> None:
+def forget_runs(spark: SparkSession, root: str, fmt: str | None = None) -> None:
     """Drops the load report and every run over a source folder, whatever its solver.
 
     Their cached tables are released; frames handed out earlier stay valid:
     they recompute from lineage or read their checkpoint.
     """
-    folder = _folder(spark, root, fmt)
+    folder = _folder(spark, root, fmt or source_format(spark, root))
     with _RUNS_LOCK:
         _REPORTS.pop(folder, None)
         _SNAPSHOTS.pop(folder, None)
@@ -182,8 +183,9 @@ def _follow_source(spark: SparkSession, root: str, fmt: str) -> tuple:
     return folder
 
 
-def report_for(spark: SparkSession, root: str, fmt: str = "parquet") -> list[dict]:
+def report_for(spark: SparkSession, root: str, fmt: str | None = None) -> list[dict]:
     """The load report of a source folder, computed once per session and snapshot."""
+    fmt = fmt or source_format(spark, root)
     with _RUNS_LOCK:
         folder = _follow_source(spark, root, fmt)
         if folder not in _REPORTS:
@@ -191,9 +193,13 @@ def report_for(spark: SparkSession, root: str, fmt: str = "parquet") -> list[dic
         return _REPORTS[folder]
 
 
-def run_for(spark: SparkSession, root: str, fmt: str = "parquet", solver: str = "fixed_step",
+def run_for(spark: SparkSession, root: str, fmt: str | None = None, solver: str = "fixed_step",
             exact_quantiles: bool = True) -> ChurnRun:
-    """The run for this session and the folder's present files, cached until they change."""
+    """The run for this session and the folder's present files, cached until they change.
+
+    Without a format, the sheets are read as Parquet, or as CSV where there are only such files.
+    """
+    fmt = fmt or source_format(spark, root)
     with _RUNS_LOCK:
         folder = _follow_source(spark, root, fmt)
         key = (*folder, solver, exact_quantiles)
@@ -203,9 +209,7 @@ def run_for(spark: SparkSession, root: str, fmt: str = "parquet", solver: str =
             if sibling is not None:
                 tables = sibling.tables
             else:
-                report = report_for(spark, root, fmt)
-                if not report[0]["run_ok"]:
-                    raise SourceCheckError(report)
+                require_tables(spark, root, report_for(spark, root, fmt))
                 tables = load_tables(spark, root, fmt, check=False)
             run = ChurnRun(spark, tables, solver=solver, exact_quantiles=exact_quantiles)
             if sibling is not None:

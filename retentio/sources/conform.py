@@ -97,12 +97,18 @@ def resolve_columns(table: str, columns: list[str]) -> dict[str, int]:
     return found
 
 
-def declared_schema(table: str, columns: list[str]) -> T.StructType:
+def has_text_keys(schema: T.StructType) -> bool:
+    """Whether the customer keys of a sheet are text, such as 'C-1001'."""
+    key = next((s for s in KEY_SPELLINGS if s in schema.names), None)
+    return key is not None and isinstance(schema.fields[schema.names.index(key)].dataType, T.StringType)
+
+
+def declared_schema(table: str, columns: list[str], text_keys: bool = False) -> T.StructType:
     """Schema to read a file with: found spellings, declared canonical types."""
     found = resolve_columns(table, columns)
     specs = {s.name: s for s in TABLE_COLUMNS[table]}
     return T.StructType([
-        T.StructField(columns[pos], specs[name].dtype, True)
+        T.StructField(columns[pos], TEXT if text_keys and name == "N_Cliente" else specs[name].dtype, True)
         for name, pos in sorted(found.items(), key=lambda kv: kv[1])
     ])
 
@@ -111,6 +117,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     """Canonical names and types; '' becomes null in every text column.
 
     Absent optional columns stay absent, so each job can apply its fallback.
+    Customer keys given as text stay text.
     """
     columns = list(df.columns)
     found = resolve_columns(table, columns)
@@ -121,7 +128,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
         if spec.name not in found:
             continue
         c = F.col(f"_c{found[spec.name]}")
-        if isinstance(spec.dtype, T.StringType):
+        if isinstance(spec.dtype, T.StringType) or spec.name == "N_Cliente" and has_text_keys(df.schema):
             c = blank_to_null(c.cast(TEXT))
         elif isinstance(specs[spec.name].dtype, T.TimestampType):
             c = c.cast(TS)

@@ -13,9 +13,10 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retentio.sources.conform import conform, declared_schema
+from retentio.sources.conform import conform, declared_schema, has_text_keys
 
 # Accepted names of each source table, in priority order.
 TABLE_NAMES: dict[str, tuple[str, ...]] = {
@@ -46,10 +47,11 @@ class SourceTables:
 class SourceCheckError(RuntimeError):
     """One or more source tables are missing or empty."""
 
-    def __init__(self, report: list[dict]):
+    def __init__(self, report: list[dict], available: list[str] | None = None):
         self.report = report
         bad = [f"{r['table_name']}: {r['status']}" for r in report if r["status"] != "ok"]
-        super().__init__("source tables failed the load check: " + ", ".join(bad))
+        found = "" if available is None else "; available: " + (", ".join(available) or "nothing")
+        super().__init__("source tables failed the load check: " + ", ".join(bad) + found)
 
 
 def table_path(root: str, name: str, fmt: str) -> str:
@@ -78,6 +80,24 @@ def path_exists(spark: SparkSession, path: str) -> bool | None:
         return None
 
 
+def source_format(spark: SparkSession, root: str) -> str:
+    """'csv' for a folder that holds sheets as CSV only, otherwise 'parquet'."""
+    def holds(fmt: str) -> bool:
+        return any(path_exists(spark, table_path(root, n, fmt)) for names in TABLE_NAMES.values() for n in names)
+
+    return "csv" if not holds("parquet") and holds("csv") else "parquet"
+
+
+def require_tables(spark: SparkSession, root: str, report: list[dict]) -> None:
+    """Raises SourceCheckError, naming what the folder holds, unless the report is clean."""
+    if report[0]["run_ok"]:
+        return
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+    raise SourceCheckError(report, sorted(n for n in names if not n.startswith((".", "_"))))
+
+
 def source_snapshot(spark: SparkSession, root: str, fmt: str = "parquet") -> tuple:
     """Size, file count and time of every table present; differs once a table has changed."""
     paths = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
@@ -128,9 +148,19 @@ def read_table(spark: SparkSession, root: str, table: str, fmt: str = "parquet")
         # CSV carries no types: read every column as text, cast in conform.
         schema = _csv_full_schema(cols)
     else:
-        schema = declared_schema(table, cols)
+        stored = spark.read.format(fmt).load(table_path(root, name, fmt)).schema
+        schema = declared_schema(table, cols, has_text_keys(stored))
     df = _raw_reader(spark, fmt, schema).load(table_path(root, name, fmt))
-    return conform(df, table)
+    sheet = conform(df, table)
+    if fmt == "csv" and "N_Cliente" in sheet.columns and _whole_numbers(sheet, "N_Cliente"):
+        sheet = sheet.withColumn("N_Cliente", F.col("N_Cliente").cast("bigint"))
+    return sheet
+
+
+def _whole_numbers(df: DataFrame, column: str) -> bool:
+    """Whether a text column holds nothing but whole numbers in their plain form; stops at the first other value."""
+    c = F.col(column)
+    return df.filter(c.isNotNull() & ~c.try_cast("bigint").cast("string").eqNullSafe(c)).isEmpty()
 
 
 def _csv_full_schema(cols: list[str]) -> T.StructType:
@@ -179,6 +209,14 @@ def source_load_check(spark: SparkSession, root: str, fmt: str = "parquet") -> D
     return report_frame(spark, source_report(spark, root, fmt))
 
 
+def with_equal_keys(tables: SourceTables) -> SourceTables:
+    """Customer keys as text in all tables if any of them has text keys."""
+    keyed = {k: df for k in tables.__dataclass_fields__ if "N_Cliente" in (df := getattr(tables, k)).columns}
+    if not any(has_text_keys(df.schema) for df in keyed.values()):
+        return tables
+    return tables.replace(**{k: df.withColumn("N_Cliente", df["N_Cliente"].cast("string")) for k, df in keyed.items()})
+
+
 def load_tables(spark: SparkSession, root: str, fmt: str = "parquet",
                 check: bool = True) -> SourceTables:
     """Checks all five tables, then reads and conforms them.
@@ -186,28 +224,26 @@ def load_tables(spark: SparkSession, root: str, fmt: str = "parquet",
     Raises SourceCheckError naming every missing or empty table together.
     """
     if check:
-        report = source_report(spark, root, fmt)
-        if not report[0]["run_ok"]:
-            raise SourceCheckError(report)
-    return SourceTables(
+        require_tables(spark, root, source_report(spark, root, fmt))
+    return with_equal_keys(SourceTables(
         clientes=read_table(spark, root, "Clientes", fmt),
         interacciones=read_table(spark, root, "Interacciones", fmt),
         encuestas=read_table(spark, root, "Encuestas", fmt),
         preguntas=read_table(spark, root, "Preguntas", fmt),
         respuestas=read_table(spark, root, "Respuestas", fmt),
-    )
+    ))
 
 
 def tables_from_frames(clientes: DataFrame, interacciones: DataFrame, encuestas: DataFrame,
                        preguntas: DataFrame, respuestas: DataFrame) -> SourceTables:
     """Conforms five already-loaded DataFrames (any accepted spellings)."""
-    return SourceTables(
+    return with_equal_keys(SourceTables(
         clientes=conform(clientes, "Clientes"),
         interacciones=conform(interacciones, "Interacciones"),
         encuestas=conform(encuestas, "Encuestas"),
         preguntas=conform(preguntas, "Preguntas"),
         respuestas=conform(respuestas, "Respuestas"),
-    )
+    ))
 
 
 def raw_table(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> DataFrame:

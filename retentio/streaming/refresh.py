@@ -76,7 +76,7 @@ def read_output(spark: SparkSession, out_root: str, name: str, run_id: str | Non
     return spark.read.parquet(f"{out_root}/{name}/run={run_id}")
 
 
-def refresh_now(spark: SparkSession, source_root: str, out_root: str, fmt: str = "parquet",
+def refresh_now(spark: SparkSession, source_root: str, out_root: str, fmt: str | None = None,
                 run_ts: _dt.datetime | None = None) -> DataFrame:
     """Validates, rebuilds, retrains, scores and publishes one run; returns its scores.
 
