@@ -137,10 +137,13 @@ def column_profile(raw_tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name, df in raw_tables.items():
         cols = df.columns
+        # Text of a time depends on the session's time zone, its microseconds don't.
+        values = {f.name: F.unix_micros(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name)
+                  for f in df.schema.fields}
         is_text = {f.name: isinstance(f.dataType, T.StringType) for f in df.schema.fields}
         cells = F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("pos"),
-                     F.col(c).cast("string").alias("value"),
+                     values[c].cast("string").alias("value"),
                      (F.col(c) == F.lit("")).alias("blank") if is_text[c] else F.lit(False).alias("blank"))
             for i, c in enumerate(cols)]))
         long = df.select(cells.alias("c")).select("c.*")

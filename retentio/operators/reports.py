@@ -338,14 +338,6 @@ def stage_satisfaction_report(responses: DataFrame) -> DataFrame:
                       ("n_nps", "n_csat"))
 
 
-def stage_metric_summary(responses: DataFrame) -> DataFrame:
-    """Per (pre-churn stage, metric): rows, scored rows and mean score."""
-    rows = responses.filter(F.col("pre_churn") & F.col("Tipo_Metrica").isin(*config.METRICS))
-    return rows.groupBy("Etapa", F.col("Tipo_Metrica").alias("metric")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count("Score").alias("n_scores"),
-        F.avg("Score").alias("mean_score"))
-
-
 def approx_respondents_by_stage(responses: DataFrame, rsd: float = 0.01,
                                 exact_below: int = 1000) -> DataFrame:
     """Distinct answering customers per (stage, metric) from HyperLogLog++ sketches.

@@ -34,11 +34,12 @@ def fold_models(rows: DataFrame, folds: list[int], steps: dict[int, int] | None
 def cross_validation(unfilled: DataFrame, folds: int = FOLDS, steps: dict[int, int] | None = None) -> DataFrame:
     """Quality per fold of customers, each fold scored by a model that has not seen it.
 
-    A customer's fold is the remainder of the key, so all rows of a customer
+    A customer's fold is the remainder of the key (of its checksum, if the key is text), so all rows of a customer
     share one; rows without a key are in fold 0. A fold needs rows on both sides.
     """
     spark = unfilled.sparkSession
-    fold = F.coalesce(F.pmod(F.col("N_Cliente"), F.lit(folds)), F.lit(0)).cast("int")
+    key = F.crc32("N_Cliente") if dict(unfilled.dtypes)["N_Cliente"] == "string" else F.col("N_Cliente")
+    fold = F.coalesce(F.pmod(key, F.lit(folds)), F.lit(0)).cast("int")
     rows = unfilled.withColumn("fold", fold)
     sizes = {r["fold"]: r["count"] for r in rows.groupBy("fold").count().collect()}
     total = sum(sizes.values())

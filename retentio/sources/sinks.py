@@ -9,7 +9,6 @@ unquoted field.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {
@@ -42,7 +41,3 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reads CSV written by write_csv back with a declared schema."""
     return (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
             .schema(schema).csv(path))
-
-
-def with_columns_in_order(df: DataFrame, columns) -> DataFrame:
-    return df.select(*[F.col(c) for c in columns])

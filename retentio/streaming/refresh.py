@@ -1,6 +1,7 @@
 """Publishing scoring runs: on demand (batch) and continuously (streaming).
 
-Outputs of a run (scored table, alerts, metrics, digest) are written under
+Outputs of a run (scored table, alerts, metrics, digest, features, answers
+with unusable scores, and the model itself) are written under
 `<out>/<output>/run=<run id>/`, and only after all of them are complete a
 marker row is written under `<out>/_runs/`. Readers take the newest marked
 run, so they see either the previous run or the new one, never a mix, and a
@@ -23,12 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from retentio.operators import evaluation, reports
+from retentio import config
+from retentio.operators import audits, evaluation, reports
+from retentio.plans.saved_model import MODEL_TABLES, model_tables
 from retentio.plans.scoring import ChurnRun, forget_runs, run_for
 from retentio.session import scratch_dir
 from retentio.sources import tables as src
 
-OUTPUTS = ("scores", "alerts", "metrics", "digest")
+OUTPUTS = ("scores", "alerts", "metrics", "digest", "features", "quarantine", *MODEL_TABLES)
 SHEETS = {"Clientes": "clientes", "Interacciones": "interacciones", "Encuestas": "encuestas",
           "Preguntas": "preguntas", "Respuestas": "respuestas"}
 
@@ -46,6 +49,9 @@ def publish_run(run: ChurnRun, out_root: str, run_id: str, run_ts: _dt.datetime)
         "alerts": run.alerts,
         "metrics": evaluation.metrics_frame(spark, run.metrics),
         "digest": reports.alert_digest(run.scored, run.metrics, run_ts),
+        "features": run.features.select(*config.FEATURE_TABLE_COLUMNS),
+        "quarantine": audits.response_score_quarantine(run.tables.respuestas),
+        **model_tables(run),
     }
     for name in OUTPUTS:
         frames[name].write.mode("overwrite").parquet(f"{out_root}/{name}/run={run_id}")

@@ -6,6 +6,7 @@ import os
 import pytest
 
 from helpers import assert_same_rows
+from retentio.plans.saved_model import restore
 from retentio.sources.tables import SourceCheckError
 from retentio.streaming import refresh
 
@@ -26,6 +27,14 @@ def test_refresh_publishes_complete_runs(spark, sf0001, tmp_dir):
     assert alerts.count() == first.filter("Nivel_Riesgo in ('CRÍTICO', 'ALTO')").count()
 
 
+def test_published_model_scores_without_a_new_fit(spark, sf0001, tmp_dir):
+    published = refresh.refresh_now(spark, sf0001, tmp_dir)
+    learned = restore(lambda name: refresh.read_output(spark, tmp_dir, name))
+    scored = learned.score(refresh.read_output(spark, tmp_dir, "features")).select("row_seq", "Prob_Churn", "Nivel_Riesgo")
+    want = published.select(*scored.columns)
+    assert_same_rows([r.asDict() for r in scored.collect()], [r.asDict() for r in want.collect()], ["row_seq"])
+
+
 def test_failed_validation_writes_nothing(spark, sf0001, tmp_dir):
     src_dir = f"{tmp_dir}/src"
     for t in ("clientes", "interacciones", "encuestas", "respuestas"):

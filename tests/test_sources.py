@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from retentio.operators.audits import column_profile
 from retentio.sources import tables as src
 from retentio.sources.conform import ConformError, conform
 
@@ -84,3 +85,15 @@ def test_csv_sources(spark, tmp_dir):
     out = src.read_table(spark, tmp_dir, "Clientes", fmt="csv")
     assert out.schema["N_Cliente"].dataType.typeName() == "long"
     assert out.select(F.col("Estado_Cliente")).first()[0] == "Activo"
+
+
+def test_distinct_times_do_not_depend_on_the_time_zone(spark):
+    # One hour apart, yet the same wall-clock time in New York as summer time ends.
+    times = spark.sql("SELECT timestamp_seconds(s) AS at FROM VALUES (1762061400L), (1762065000L), (NULL) AS t(s)")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = column_profile({"visits": times}).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert (row["n_rows"], row["n_null"], row["n_distinct"]) == (3, 1, 2)
