@@ -2,7 +2,8 @@
 
 Menus, licence notes and footers stand on a large share of a site's pages,
 whereas a sentence that happens to recur doesn't. For each site, the pages
-that contain a line are counted and set against all pages of the site.
+that contain a line are counted and set against all pages of the site. Pages
+with the same lines count once, or a page with many copies would go as a whole.
 """
 
 from __future__ import annotations
@@ -25,9 +26,11 @@ def boilerplate(pages: DataFrame) -> DataFrame:
 
     A site has fewer of them than lines on an average page divided by MOST_SHARE.
     """
-    totals = pages.groupBy("source").agg(F.count(F.lit(1)).alias("pages"))
     lines = F.filter(page_lines(F.col("text")), lambda x: F.trim(x) != "")
-    each = pages.select("source", F.explode(F.array_distinct(F.transform(lines, lambda x: F.xxhash64(x)))).alias("line"))
+    hashes = F.array_sort(F.array_distinct(F.transform(lines, lambda x: F.xxhash64(x))))
+    different = pages.select("source", hashes.alias("lines")).distinct()
+    totals = different.groupBy("source").agg(F.count(F.lit(1)).alias("pages"))
+    each = different.select("source", F.explode("lines").alias("line"))
     found = each.groupBy("source", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= FEWEST_PAGES)
     often = found.join(totals, "source").where(F.col("n") > MOST_SHARE * F.col("pages"))
     return often.groupBy("source").agg(F.collect_list("line").alias("hashes"))
@@ -38,7 +41,7 @@ def without_boilerplate(pages: DataFrame) -> DataFrame:
 
     Needs the columns source (the site) and text; all others pass unchanged. Pages
     without a source belong to no site and stay as they are, and so do null texts
-    and lines of white space. Repeated rows count as pages of their own.
+    and lines of white space. Copies of a page are cleaned like the page itself.
     """
     known = pages.where("source is not null and text is not null").select("source", "text")
     hashes = boilerplate(known).withColumnRenamed("source", "_site").withColumnRenamed("hashes", "_hashes")

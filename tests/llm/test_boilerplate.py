@@ -15,5 +15,12 @@ def test_lines_of_one_site(spark):
     assert (got[100], got[200], got[201], got[202], got[203]) == ("Menu\nOther 0", "Menu", None, "", "end")
 
 
+def test_copies_of_a_page_count_once(spark):
+    rows = [(k, f"Menu\nStory {k}", "a.example") for k in range(40)] + [(100 + k, "Menu\nCopied story\nin two lines", "a.example") for k in range(20)]
+    made = boilerplate.without_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    got = {r.doc_id: r.text for r in made.collect()}
+    assert got == {k: f"Story {k}" for k in range(40)} | {100 + k: "Copied story\nin two lines" for k in range(20)}
+
+
 def test_empty_table(spark):
     assert boilerplate.without_boilerplate(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
