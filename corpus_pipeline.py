@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from retentio.llm import boilerplate, language, packing, simhash, substrings
 from retentio.llm.texts import read_table, staged
 
-# Texts whose best language scores lower are in none of the known ones.
-LEAST_LANGUAGE_SCORE = 0.3
-
 
 def with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
     """The given columns, with n_chars brought in line with the text where there is one."""
@@ -31,7 +28,7 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     model = language.fit(docs)
     # The whole row goes along in place of its doc_id, which spares a join.
     found = language.classify(docs.select(F.struct(*docs.columns).alias("doc_id"), "text"), model)
-    rejected = (F.col("lang_pred") == language.UNDETERMINED) | (F.col("score") < LEAST_LANGUAGE_SCORE)
+    rejected = (F.col("lang_pred") == language.UNDETERMINED) | (F.col("familiar") < model.least_familiar)
     # Without labelled documents nothing is known, and nothing is rejected.
     return (found.where(~rejected) if model.languages else found).select("doc_id.*")
 

@@ -5,6 +5,9 @@ characters occur in both, however often: the blended-spectrum presence kernel.
 A one-versus-rest kernel ridge regression per language is solved on a set of
 landmark texts (Nyström's approximation). A score is then linear in the
 n-grams present, so whole batches of texts are scored by one matrix product.
+
+N-grams that no example holds have no weight, so scores don't tell whether a text
+is in any of the languages at all. The share of its n-grams that examples hold does.
 """
 
 from __future__ import annotations
@@ -26,6 +29,10 @@ LONGEST = 3
 MOST_EXAMPLES = 1600
 LANDMARKS = 320
 RIDGE = 0.1
+# An n-gram is familiar if so many examples hold it; one alone may be a slip.
+FAMILIAR_IN = 2
+# Texts with a smaller share of familiar n-grams are in another language, unless examples are so few that they are strange to each other.
+LEAST_FAMILIAR = 0.8
 UNDETERMINED = "und"
 BLOCK_BYTES = 2_000_000
 BLOCK_ROWS = 128
@@ -36,6 +43,9 @@ WINDOW = 1_000_000
 class Model(NamedTuple):
     languages: list[str]
     weights: np.ndarray
+    # 1 for each familiar n-gram, and the share of them that a text in one of the languages has at least.
+    known: np.ndarray
+    least_familiar: float
 
 
 def present(texts: list[str]) -> np.ndarray:
@@ -71,8 +81,12 @@ def fit(examples: DataFrame) -> Model:
     rows = sorted(examples.join(chosen, "doc_id", "left_semi").select(F.xxhash64("doc_id").alias("h"), "text", "lang").collect())
     languages = sorted({r.lang for r in rows})
     if not rows:
-        return Model([], np.zeros((1 << FEATURE_BITS, 0), np.float32))
+        return Model([], np.zeros((1 << FEATURE_BITS, 0), np.float32), np.zeros(1 << FEATURE_BITS, np.float32), 0.0)
     grams = np.concatenate([present([r.text for r in rows[k:k + BLOCK_ROWS]]) for k in range(0, len(rows), BLOCK_ROWS)]).astype(np.float32)
+    held_by = grams.sum(axis=0)
+    # Each example is judged by the others: its own n-grams need one holder more.
+    among_others = grams @ (held_by > FAMILIAR_IN).astype(np.float32) / grams.sum(axis=1)
+    least = max(0.0, min(LEAST_FAMILIAR, 1 - 2 * (1 - float(np.quantile(among_others, 0.01)))))
     grams /= np.sqrt(grams.sum(axis=1, keepdims=True))
     landmarks = grams[:LANDMARKS]
     kernel, among = grams @ landmarks.T, landmarks @ landmarks.T
@@ -82,12 +96,14 @@ def fit(examples: DataFrame) -> Model:
     weighted = kernel * share * len(rows) / len(languages)
     # A little on the diagonal keeps repeated landmarks solvable.
     solution = np.linalg.solve(weighted.T @ kernel + RIDGE * (among + 1e-3 * np.eye(len(among))), weighted.T @ target)
-    return Model(languages, (landmarks.T @ solution).astype(np.float32))
+    return Model(languages, (landmarks.T @ solution).astype(np.float32), (held_by >= FAMILIAR_IN).astype(np.float32), least)
 
 
 def classify(docs: DataFrame, model: Model) -> DataFrame:
-    """doc_id, lang_pred, score (0 to 1) of every whole text.
+    """doc_id, lang_pred, score, familiar (both 0 to 1) of every whole text.
 
+    familiar is the share of the text's n-grams that the model knows; below its least_familiar
+    the text is in none of its languages, and lang_pred only names the one most like it.
     A null text and a text without any letter are UNDETERMINED with score 0, and so is
     everything if the model knows no language. Ties go to the first language by name.
     """
@@ -95,18 +111,21 @@ def classify(docs: DataFrame, model: Model) -> DataFrame:
     known = docs.sparkSession.sparkContext.broadcast(model)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages, weights = known.value
+        languages, weights, grams_known, _ = known.value
         names = np.array([*languages, UNDETERMINED], object)
         for block in slices(batches, "text", BLOCK_BYTES):
             for at in range(0, block.num_rows, BLOCK_ROWS):
                 batch = block.slice(at, BLOCK_ROWS)
                 texts = batch.column("text").to_pylist()
-                best, score = np.full(len(texts), len(languages)), np.zeros(len(texts))
+                best, score, familiar = np.full(len(texts), len(languages)), np.zeros(len(texts)), np.zeros(len(texts))
                 rows = np.flatnonzero([any(map(str.isalpha, t)) for t in texts])
                 if len(rows) and languages:
-                    grams = present([texts[k] for k in rows])
-                    scores = grams.astype(np.float32) @ weights / np.sqrt(grams.sum(axis=1, dtype=np.float32))[:, None]
+                    grams = present([texts[k] for k in rows]).astype(np.float32)
+                    n = grams.sum(axis=1)
+                    scores = grams @ weights / np.sqrt(n)[:, None]
+                    familiar[rows] = grams @ grams_known / n
                     best[rows], score[rows] = scores.argmax(axis=1), np.clip((scores.max(axis=1) + 1) / 2, 0, 1)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score), pa.array(familiar)],
+                                                 ["doc_id", "lang_pred", "score", "familiar"])
 
-    return docs.mapInArrow(blocks, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double")
+    return docs.mapInArrow(blocks, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double, familiar double")

@@ -28,6 +28,14 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_languages_not_learned_are_unfamiliar(spark):
+    model = language.fit(spark.createDataFrame(sentences(1, 40), "doc_id string, text string, lang string"))
+    others = [("fi", "tämä lause on kirjoitettu toisella kielellä jota kukaan ei tunne"), ("ru", "это предложение написано на другом языке"), ("ja", "これは別の言語で書かれた文章です")]
+    held = [(i, text) for i, text, _ in sentences(2, 40)]
+    got = {r.doc_id: r.familiar for r in language.classify(spark.createDataFrame(held + others, "doc_id string, text string"), model).collect()}
+    assert {i for i, share in got.items() if share < model.least_familiar} == {"fi", "ru", "ja"}
+
+
 def test_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     model = language.fit(empty)

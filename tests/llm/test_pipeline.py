@@ -5,6 +5,15 @@ import random
 import corpus_pipeline
 
 
+def test_unknown_languages_are_dropped(spark, tmp_dir):
+    rng = random.Random(3)
+    words = {"en": "the house with over which there were they".split(), "de": "der nicht auch über werden zwischen und ein".split()}
+    rows = [(k, " ".join(rng.choices(words[lang], k=30)), lang) for k, lang in enumerate(["en", "de"] * 30)]
+    rows += [(100, "это предложение написано на другом языке", None), (101, "tämä lause on kirjoitettu toisella kielellä", None), (102, "the house there", None)]
+    kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), tmp_dir)
+    assert {r.doc_id for r in kept.collect()} == {*range(60), 102}
+
+
 def test_stages(spark, tmp_dir):
     rng = random.Random(12)
     words = {"en": ["the", "house", "with", "over", "which", "there"], "de": ["der", "nicht", "auch", "über", "werden", "zwischen"]}
