@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 # A line goes if it stands on more than this share of its site's pages ...
 MOST_SHARE = 0.05
-# ... and on so many pages at least, so that small sites keep their texts.
-FEWEST_PAGES = 5
+# ... and on more than one, as nothing repeats on a single page.
+FEWEST_PAGES = 2
 
 
 def page_lines(text: Column) -> Column:

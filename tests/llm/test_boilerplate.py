@@ -11,8 +11,8 @@ def test_lines_of_one_site(spark):
     got = {r.doc_id: r.text for r in made.collect()}
     assert len(got) == len(rows)
     assert got[7] == "Story 7\n\nShared once in a while 2"
-    # A small site and pages of no site keep their lines.
-    assert (got[100], got[200], got[201], got[202], got[203]) == ("Menu\nOther 0", "Menu", None, "", "end")
+    # Small sites are cleaned too; pages of no site keep their lines.
+    assert (got[100], got[200], got[201], got[202], got[203]) == ("Other 0", "Menu", None, "", "end")
 
 
 def test_copies_of_a_page_count_once(spark):
@@ -22,5 +22,14 @@ def test_copies_of_a_page_count_once(spark):
     assert got == {k: f"Story {k}" for k in range(40)} | {100 + k: "Copied story\nin two lines" for k in range(20)}
 
 
+def test_the_share_decides_on_sites_of_any_size(spark):
+    rows = [(100 * n + k, ("Notice\n" if k < 3 else "") + f"Story {k}", f"{n}.example") for n in (3, 50, 70) for k in range(n)]
+    rows += [(k, "Notice\nOnly page", "1.example") for k in range(2)]
+    made = boilerplate.without_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    left = {(r.source, r.text) for r in made.where("text like 'Notice%'").collect()}
+    # 3 of 70 pages are less than a twentieth, and a site with one page repeats nothing.
+    assert left == {("1.example", "Notice\nOnly page")} | {("70.example", f"Notice\nStory {k}") for k in range(3)}
+
+
 def test_empty_table(spark):
     assert boilerplate.without_boilerplate(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
