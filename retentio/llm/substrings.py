@@ -12,7 +12,9 @@ are unique and can be told so cheaply:
 3. Where the whole stretch around an anchor occurs again, all its windows do.
 4. What remains are edges of repeated passages. Their windows are compared one
    by one, each sorted next to its equals by its hash; a second hash with another
-   base confirms that equal hashes mean equal bytes.
+   base confirms that equal hashes mean equal bytes. Around an anchor with a crowd of
+   different edges, such as a notice on every page, Spark counts the hashes instead,
+   so that no task has to hold them all.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ from retentio.session import bounded_broadcast
 LENGTH = 200
 ANCHOR = 48
 BLOCK_BYTES = 4_000_000
+# The most edges around one anchor that a task compares in memory, at about 10 KB each.
+CROWD = 2_000
 # Windows handled at a time, so that a very long text needs no more memory.
 CHUNK = 500_000
 # Odd numbers, so that each has an inverse among 64-bit numbers.
@@ -156,10 +160,16 @@ def sorted_out(found: DataFrame) -> DataFrame:
     return ordered.mapInArrow(blocks, f"doc_id {id_type(found)}, version int, anchor long, first long, last long, edge boolean")
 
 
-def compared(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+def with_spans(docs: DataFrame, edges: DataFrame) -> DataFrame:
+    """doc_id, version, text, spans (anchor, first, last) of the documents that have edges."""
+    wanted = edges.groupBy("doc_id", "version").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("spans"))
+    return docs.join(bounded_broadcast(wanted), same_row(docs, wanted)).select(docs["doc_id"], docs["version"], "text", "spans")
+
+
+def compared(docs: DataFrame, edges: DataFrame) -> DataFrame:
     """doc_id, version, first, last of the windows that stretches around one anchor share.
 
-    wanted: doc_id, version, spans (anchor, first, last).
+    edges: doc_id, version, anchor, first, last.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", BLOCK_BYTES):
@@ -173,7 +183,7 @@ def compared(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashers = [Hasher(base) for base in BASES]
-        for table in groups(batches, 2_000):
+        for table in groups(batches, CROWD):
             parts = table.column("bytes").to_pylist()
             count = np.array([len(p) - LENGTH + 1 for p in parts])
             row = np.repeat(np.arange(len(parts)), count)
@@ -194,16 +204,47 @@ def compared(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             rows = rows.select(["doc_id", "version"]).append_column("first", pa.array(offset + start[begin])).append_column("last", pa.array(offset + start[end]))
             yield from rows.to_batches()
 
-    asked = docs.join(bounded_broadcast(wanted), same_row(docs, wanted)).select(docs["doc_id"], docs["version"], "text", "spans")
-    stretches = asked.mapInArrow(cut, f"doc_id {id_type(docs)}, version int, anchor long, first long, bytes binary")
+    stretches = with_spans(docs, edges).mapInArrow(cut, f"doc_id {id_type(docs)}, version int, anchor long, first long, bytes binary")
     return stretches.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(blocks, f"doc_id {id_type(docs)}, version int, first long, last long")
 
 
+def counted(docs: DataFrame, edges: DataFrame) -> DataFrame:
+    """The same as compared, with a row for each window: equal ones are counted by their hashes, wherever they are."""
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashers = [Hasher(base) for base in BASES]
+        for batch in slices(batches, "text", BLOCK_BYTES):
+            data, offsets = text_buffers(batch.column("text"))
+            spans = batch.column("spans")
+            row = np.repeat(np.arange(batch.num_rows), np.diff(spans.offsets.to_numpy()))
+            anchor, first, last = (spans.flatten().field(c).to_numpy() for c in ("anchor", "first", "last"))
+            # An anchor has at most LENGTH windows around it.
+            for at in range(0, len(row), CHUNK // LENGTH + 1):
+                part = range(at, min(at + CHUNK // LENGTH + 1, len(row)))
+                starts = [np.arange(last[k] - first[k] + 1) for k in part]
+                pieces = [data[offsets[row[k]] + first[k]:offsets[row[k]] + last[k] + LENGTH] for k in part]
+                one, two = (np.concatenate([h.of(h.prefixes(p), s, s + LENGTH) for p, s in zip(pieces, starts)]).view(np.int64) for h in hashers)
+                span = np.repeat(np.array(part), [len(s) for s in starts])
+                yield pa.RecordBatch.from_arrays([
+                    *(batch.column(c).take(pa.array(row[span])) for c in ("doc_id", "version")), pa.array(anchor[span]),
+                    pa.array(first[span] + np.concatenate(starts)), pa.array(one), pa.array(two)],
+                    ["doc_id", "version", "anchor", "start", "one", "two"])
+
+    each = with_spans(docs, edges).mapInArrow(windows, f"doc_id {id_type(docs)}, version int, anchor long, start long, one long, two long")
+    window = ["anchor", "one", "two"]
+    again = staged(each.groupBy(*window).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*window), "repeated-windows")
+    return each.join(bounded_broadcast(again), window, "left_semi").select("doc_id", "version", F.col("start").alias("first"), F.col("start").alias("last"))
+
+
 def repeated(docs: DataFrame) -> DataFrame:
     """doc_id, version, first, last: ranges of window starts whose LENGTH bytes start anywhere else too."""
     found = staged(sorted_out(anchors(docs)), "stretches")
-    edges = found.where("edge").groupBy("doc_id", "version").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("spans"))
-    return found.where("not edge").select("doc_id", "version", "first", "last").union(compared(docs, edges))
+    whole, edges = found.where("not edge").select("doc_id", "version", "first", "last"), found.where("edge")
+    crowded = staged(edges.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWD).select("anchor"), "crowded-anchors")
+    if crowded.isEmpty():
+        return whole.union(compared(docs, edges))
+    crowded = bounded_broadcast(crowded)
+    few, many = (edges.join(crowded, "anchor", kind) for kind in ("left_anti", "left_semi"))
+    return whole.union(compared(docs, few)).union(counted(docs, many))
 
 
 def without_repeats(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

@@ -41,6 +41,21 @@ def test_against_every_string(spark):
     assert all(r.n_bytes - len(r.rest) == sum(s.end - s.start for s in r.spans) for r in got)
 
 
+def test_a_notice_on_every_page_is_not_gathered(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "CROWD", 20)
+    gathered = []
+    compared = substrings.compared
+    monkeypatch.setattr(substrings, "compared", lambda docs, edges: gathered.append(edges) or compared(docs, edges))
+    rng = random.Random(5)
+    fresh = lambda n: "".join(rng.choices("abcdefgh é\n", k=n))
+    short, long = fresh(150), fresh(230)
+    texts = [fresh(rng.randint(50, 300)) + notice + fresh(rng.randint(50, 300)) for notice in (short, long) for _ in range(60)]
+    texts += [fresh(80) + texts[3][40:330] + fresh(60), fresh(500), texts[70]]
+    got = substrings.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [bytes(r.rest) for r in sorted(got, key=lambda r: r.doc_id)] == expected(texts)
+    assert max([r["count"] for edges in gathered for r in edges.groupBy("anchor").count().collect()], default=0) <= 20
+
+
 def test_long_text_in_several_chunks(spark, monkeypatch):
     monkeypatch.setattr(substrings, "CHUNK", 700)
     rng = random.Random(1)
