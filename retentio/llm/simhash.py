@@ -128,7 +128,8 @@ class Anchors:
 
 
 def linked(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(a ^ b) <= MOST_BITS
+    # Of a signed number, bitwise_count takes the absolute value.
+    return np.bitwise_count((a ^ b).view(np.uint64)) <= MOST_BITS
 
 
 def links_at_one_anchor(prints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -201,8 +202,9 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
         yield from links()
 
     # Each fingerprint turns into thousands of anchor rows, so even a small table is dealt out to all tasks.
+    # By its hash, since Spark drops a repartition by the column that the table is grouped by already.
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    met = prints.select("fingerprint").repartition(tasks, "fingerprint").mapInArrow(to_anchors, "anchor long, fingerprint long")
+    met = prints.select("fingerprint").repartition(tasks, F.xxhash64("fingerprint")).mapInArrow(to_anchors, "anchor long, fingerprint long")
     return met.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "a long, b long").distinct()
 
 

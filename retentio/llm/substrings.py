@@ -35,7 +35,7 @@ BLOCK_BYTES = 4_000_000
 # The most edges around one anchor that a task compares in memory, at about 10 KB each.
 CROWD = 2_000
 # Windows handled at a time, so that a very long text needs no more memory.
-CHUNK = 500_000
+CHUNK = 200_000
 # Odd numbers, so that each has an inverse among 64-bit numbers.
 BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 
@@ -58,6 +58,19 @@ class Hasher:
         return mixed ^ (mixed >> np.uint64(32))
 
 
+def smallest_in_window(values: np.ndarray, width: int) -> np.ndarray:
+    """For each window of width values, the place of its first smallest one.
+
+    Places of windows half as wide are compared, so memory stays near that of values.
+    """
+    place, reach = np.arange(len(values), dtype=np.int32), 1
+    while reach < width:
+        step = min(reach, width - reach)
+        left, right = place[:-step], place[step:]
+        place, reach = np.where(values[left] <= values[right], left, right), reach + step
+    return place
+
+
 def anchored(data: np.ndarray, hasher: Hasher) -> Iterator[tuple[np.ndarray, ...]]:
     """first and last window start around each anchor, the anchor's hash and the hash of the stretch."""
     for at in range(0, len(data) - LENGTH + 1, CHUNK):
@@ -65,7 +78,7 @@ def anchored(data: np.ndarray, hasher: Hasher) -> Iterator[tuple[np.ndarray, ...
         sums = hasher.prefixes(own)
         start = np.arange(len(own) - ANCHOR + 1)
         pieces = hasher.of(sums, start, start + ANCHOR)
-        place = np.lib.stride_tricks.sliding_window_view(pieces, LENGTH - ANCHOR + 1).argmin(axis=1) + np.arange(len(own) - LENGTH + 1)
+        place = smallest_in_window(pieces, LENGTH - ANCHOR + 1)
         first = np.flatnonzero(np.diff(place, prepend=-1))
         last = np.append(first[1:], len(place)) - 1
         stretch = hasher.of(sums, first, last + LENGTH) * np.uint64(3) + ((place[first] - first) * 1000 + last - first).astype(np.uint64)

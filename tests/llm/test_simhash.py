@@ -59,10 +59,11 @@ def test_links_of_random_and_clustered_fingerprints(spark):
             for b in flips:
                 c = np.int64(int(c) ^ (1 << int(b)) if b < 63 else int(c) ^ -(1 << 63))
             prints.append(int(c))
+    # A pair and its neighbour that only the top bit sets apart.
+    prints += [77, 77 - 2 ** 63, 78]
     prints = sorted(set(prints))
     got = connected_components(simhash.fingerprint_links(spark.createDataFrame([(p,) for p in prints], "fingerprint long")))
     found = {r.node: r.component for r in got.collect()}
-    array = np.array(prints)
     best = {}
     for p in prints:
         if p not in best:
@@ -71,7 +72,8 @@ def test_links_of_random_and_clustered_fingerprints(spark):
                 q = todo.pop()
                 if q not in best:
                     best[q] = p
-                    todo += [int(x) for x in array[np.bitwise_count(array ^ q) <= 4] if int(x) not in best]
+                    todo += [x for x in prints if x not in best and ((x ^ q) % 2 ** 64).bit_count() <= 4]
+    assert best[77] == 77 - 2 ** 63
     assert {p: found.get(p, p) for p in prints} == best
 
 
