@@ -16,8 +16,11 @@ from retentio.session import materialize
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition index in its low 33 bits
 
 
-def global_rank(df: DataFrame, order: list[Column], name: str) -> DataFrame:
-    """df plus `name`: the 1-based position of each row in the given total order."""
+def global_rank(df: DataFrame, order: list[Column], name: str, kind: str = "int") -> DataFrame:
+    """df plus `name`: the 1-based position of each row in the given total order.
+
+    Tables of more than two billion rows need kind "bigint".
+    """
     sorted_ = materialize(
         df.orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())
@@ -28,10 +31,10 @@ def global_rank(df: DataFrame, order: list[Column], name: str) -> DataFrame:
         offsets[r["_pid"]] = running
         running += r["_n"]
     if not offsets:
-        return sorted_.drop("_pid", "_mid").withColumn(name, F.lit(None).cast("int"))
+        return sorted_.drop("_pid", "_mid").withColumn(name, F.lit(None).cast(kind))
     # One entry per partition: bounded by the partition count, not the rows.
     offset = F.element_at(F.create_map(*[x for k, v in offsets.items()
                                          for x in (F.lit(k), F.lit(v))]), F.col("_pid"))
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), _LOCAL_BITS)
-    return (sorted_.withColumn(name, (offset + local + F.lit(1)).cast("int"))
+    return (sorted_.withColumn(name, (offset + local + F.lit(1)).cast(kind))
             .drop("_pid", "_mid"))
