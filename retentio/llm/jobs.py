@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentio.llm import boilerplate, bpe, language, packing, quality, simhash, substrings, toxicity
+from retentio.llm import boilerplate, bpe, centroids, exact, language, packing, quality, simhash, substrings, toxicity
 from retentio.llm.texts import read_table
 
 
@@ -64,3 +64,22 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     found = toxicity.scores(docs, toxicity.fit(docs, labels.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def nearest_centroids(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every embedding, how tight it is, and a digest of its centroid."""
+    made = centroids.cluster(read_table(spark, root, "embeddings"))
+    shown = [(k, ",".join(map(str, c))) for k, c in enumerate(made.centroids)]
+    inertia = made.assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).join(
+        F.broadcast(spark.createDataFrame(shown, "cluster int, centroid string")), "cluster").collect()
+    # One row for each cluster.
+    total = sum(r.cluster_inertia for r in inertia)
+    clusters = spark.createDataFrame([(r.cluster, r.cluster_inertia, total, r.centroid) for r in inertia], "cluster int, cluster_inertia long, inertia long, centroid string")
+    return made.assigned.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("centroid", 256).alias("centroid_sha256"))
+
+
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the one that stays of all with its text, A-Z in either case."""
+    return exact.copies(read_table(spark, root, "documents")).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
