@@ -129,12 +129,8 @@ def area_under_roc(roc: DataFrame) -> float:
 
 def best_threshold(sample: DataFrame) -> float:
     """The lowest grid threshold with the highest F1, or the default where F1 is 0 everywhere."""
-    sweep = threshold_sweep(sample).select("j", "t", "f1").collect()
-    best_f1, best_t = 0.0, config.DEFAULT_THRESHOLD
-    for r in sorted(sweep, key=lambda r: r["j"]):
-        if r["f1"] > best_f1:
-            best_f1, best_t = r["f1"], r["t"]
-    return best_t
+    best = threshold_sweep(sample).where("f1 > 0").orderBy(F.col("f1").desc(), "t").first()
+    return best["t"] if best else config.DEFAULT_THRESHOLD
 
 
 def model_metrics(sample: DataFrame) -> dict:

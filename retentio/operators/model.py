@@ -4,11 +4,10 @@ Two solvers return the same weights table (member, term, position, weight,
 blend):
 
 * `fit_fixed_step` follows the published schedule exactly: every member starts
-  at zero and takes a fixed number of full-batch gradient steps. Each step is
-  one Spark job over NumPy blocks of the cached design matrix; executors sum
-  per-block gradients and only the 3 × 23 weight matrix travels to the Spark
-  driver. All three members advance in the same pass, so the longest schedule
-  (1,200 steps) sets the number of jobs.
+  at zero and takes a fixed number of full-batch gradient steps. A pass over NumPy
+  blocks of the cached design matrix serves all steps of all members at
+  once, and about a dozen passes settle them; executors sum the gradients as a
+  tree, and what reaches the Spark driver depends on the schedule, not on the data.
 * `fit_converged` solves the same penalised objectives to their optimum with
   MLlib's L-BFGS, in a few dozen passes, for very large inputs.
 
@@ -22,7 +21,8 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-from pyspark import StorageLevel
+import pyarrow as pa
+from pyspark import StorageLevel, TaskContext
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -31,11 +31,15 @@ from pyspark.sql import functions as F
 from retentio import config
 from retentio.functions.columns import dot, sigmoid
 
-# Rows per NumPy block of the design matrix used by the fixed-step solver.
-ROWS_PER_BLOCK = 1_000_000
-# Above this many blocks, per-step gradient sums are combined in groups on the
-# executors before reaching the Spark driver.
-DIRECT_SUM_BLOCKS = 256
+# Rows per NumPy block of the design matrix, and the most blocks that one task goes through.
+ROWS_PER_BLOCK = 4096
+BLOCKS_PER_TASK = 64
+# Arrays of sums added at a time.
+FAN_IN = 32
+# Points of a member's way at which the curvature is measured.
+BENDS = 16
+# The steps are settled once no weight on the way moves by more than this share.
+SETTLED = 1e-13
 N_TERMS = len(config.FEATURES) + 1
 
 WEIGHTS_SCHEMA = "member int, term string, position int, weight double, blend double"
@@ -74,142 +78,107 @@ def model_input_matrix(model_input: DataFrame, stats) -> DataFrame:
 # ---------------------------------------------------------------- fixed step
 
 # Functions shipped to executors are built as closures over plain values, so
-# the tasks need NumPy but not this package.
+# the tasks need NumPy and Arrow but not this package.
 
-def _block_builder(chunk_rows: int = 65_536):
-    """Turns a partition of (features, label) rows into one NumPy block.
-
-    Rows are converted a chunk at a time, so peak memory stays close to the
-    block's own size (8 bytes per value) rather than that of Python lists.
-    """
-    def to_blocks(rows):
-        chunks, labels, feats, ys = [], [], [], []
-        for r in rows:
-            feats.append(r[0])
-            ys.append(r[1])
-            if len(ys) == chunk_rows:
-                chunks.append(np.asarray(feats, dtype=np.float64))
-                labels.append(np.asarray(ys, dtype=np.float64))
-                feats, ys = [], []
-        if ys:
-            chunks.append(np.asarray(feats, dtype=np.float64))
-            labels.append(np.asarray(ys, dtype=np.float64))
-        if not chunks:
-            return
-        x = np.concatenate(chunks)
-        del chunks
-        xb = np.empty((x.shape[0], x.shape[1] + 1))
-        xb[:, 0] = 1.0
-        xb[:, 1:] = x
-        yield xb, np.concatenate(labels)
-    return to_blocks
-
-
-def _partial_gradients(weights: np.ndarray, active: np.ndarray, doubled: np.ndarray):
-    """Per-block sums of c_i (p_i − y_i) x_i for every member (rows of the result)."""
-    logit_clip, prob_clip = config.LOGIT_CLIP, config.PROB_CLIP
-
-    def run(blocks):
-        total = np.zeros_like(weights)
-        for xb, y in blocks:
-            z = np.clip(xb @ weights.T, -logit_clip, logit_clip)
-            p = 1.0 / (1.0 + np.exp(-z))
-            p = np.clip(p, prob_clip, 1.0 - prob_clip)
-            resid = p - y[:, None]
-            resid[:, doubled] *= (1.0 + y)[:, None]
-            resid[:, ~active] = 0.0
-            total += (xb.T @ resid).T
-        yield total
-    return run
-
-
-def design_blocks(design: DataFrame, rows_per_block: int = ROWS_PER_BLOCK):
-    """The design matrix as cached NumPy blocks (intercept column first), plus its row
-    and churned-row counts."""
+def design_blocks(design: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> tuple[DataFrame, int, int, int]:
+    """The design matrix as cached NumPy blocks (intercept first, label last), with the
+    number of tasks they lie in, of rows and of churned rows."""
     counts = design.agg(F.count(F.lit(1)).alias("n"), F.sum("Churn").alias("pos")).first()
     n, pos = int(counts["n"]), int(counts["pos"] or 0)
-    spark = design.sparkSession
-    cap = max(1, 4 * spark.sparkContext.defaultParallelism)
-    n_blocks = min(cap, max(1, math.ceil(n / rows_per_block)))
-    blocks = (design.select("features", F.col("Churn").cast("double"))
-              .repartition(n_blocks).rdd.mapPartitions(_block_builder())
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    blocks.count()
-    return blocks, n, pos
-
-
-def _schedule_arrays(members, steps, n: int, pos: int):
-    schedule = np.array([(steps or {}).get(m.member, m.steps) for m in members])
-    rates = np.array([m.step for m in members], dtype=np.float64)
-    l2 = np.array([m.l2 for m in members], dtype=np.float64)
-    doubled = np.array([m.double_positives for m in members])
-    denom = np.where(doubled, n + pos, n).astype(np.float64)
-    return schedule, rates, l2, doubled, denom
-
-
-def _update(w, g_sum, active, rates, l2, denom):
-    """One full-batch step from the summed gradients (same arithmetic everywhere)."""
-    g = g_sum / denom[:, None]
-    g[:, 1:] += 2.0 * l2[:, None] * w[:, 1:]
-    return np.where(active[:, None], w - rates[:, None] * g, w)
-
-
-def _whole_schedule(schedule, rates, l2, doubled, denom, n_terms):
-    """All steps on a design matrix that is a single block (one partition)."""
+    n_blocks = max(1, math.ceil(n / rows_per_block))
+    tasks = max(min(n_blocks, design.sparkSession.sparkContext.defaultParallelism), math.ceil(n_blocks / BLOCKS_PER_TASK))
+
+    def pack(batches):
+        held = np.zeros((0, 0))
+        for batch in batches:
+            if batch.num_rows:
+                x = batch.column("features").flatten().to_numpy().reshape(batch.num_rows, -1)
+                rows = np.column_stack([np.ones(len(x)), x, batch.column("Churn").to_numpy()])
+                held = np.concatenate([held, rows]) if len(held) else rows
+            while len(held) >= rows_per_block:
+                yield pa.RecordBatch.from_arrays([pa.array([held[:rows_per_block].tobytes()], pa.binary())], ["block"])
+                held = held[rows_per_block:]
+        if len(held):
+            yield pa.RecordBatch.from_arrays([pa.array([held.tobytes()], pa.binary())], ["block"])
+
+    # Dealt out by row number and sorted, so that a block holds the same rows on every run.
+    ordered = design.select("row_seq", "features", F.col("Churn").cast("double")).repartition(tasks, "row_seq").sortWithinPartitions("row_seq")
+    return ordered.mapInArrow(pack, "block binary").persist(StorageLevel.MEMORY_AND_DISK), tasks, n, pos
+
+
+class _Path:
+    """One member's weights before each of its steps, as far as they are known."""
+
+    def __init__(self, member, steps: int, rows: int):
+        self.rate, self.doubled, self.rows = member.step, member.double_positives, rows
+        self.penalty = np.append(0.0, np.full(N_TERMS - 1, 2.0 * member.l2))
+        self.points, self.end = np.zeros((steps, N_TERMS)), np.zeros(N_TERMS)
+        # Where the slope's own slope is taken: densely at the start, where the weights move most.
+        self.bends = np.unique(np.append(0, np.geomspace(1, max(steps - 1, 1), BENDS - 1).astype(int)))[:steps]
+
+    def walk(self, slopes: np.ndarray, curves: np.ndarray) -> float:
+        """Takes all steps anew from the slopes at the known points; returns how far any point moved.
+
+        Where the new way leaves the known points, their slopes are corrected by
+        the curvature between the two nearest bends.
+        """
+        slopes, curves, w, moved = slopes / self.rows, curves / self.rows, self.end * 0.0, 0.0
+        after = np.minimum(np.searchsorted(self.bends, np.arange(len(slopes)), side="right"), len(self.bends) - 1)
+        for s, k in enumerate(after):
+            low, high = self.bends[max(k - 1, 0)], self.bends[k]
+            share = min(1.0, (s - low) / (high - low)) if high > low else 0.0
+            away = w - self.points[s]
+            slope = slopes[s] + ((1.0 - share) * curves[max(k - 1, 0)] + share * curves[k]) @ away + self.penalty * w
+            self.points[s], moved = w, max(moved, float(np.abs(away).max()))
+            w = w - self.rate * slope
+        self.end = w
+        return moved
+
+
+def _slopes_and_curves(paths: list[_Path]):
+    """Per task, the sums over its rows of the loss's slope at every point and of its curvature at the bends, in one array."""
     logit_clip, prob_clip = config.LOGIT_CLIP, config.PROB_CLIP
-
-    def run(blocks):
-        blocks = list(blocks)
-        w = np.zeros((len(schedule), n_terms))
-        for s in range(int(schedule.max(initial=0))):
-            active = schedule > s
-            total = np.zeros_like(w)
-            for xb, y in blocks:
-                z = np.clip(xb @ w.T, -logit_clip, logit_clip)
-                p = np.clip(1.0 / (1.0 + np.exp(-z)), prob_clip, 1.0 - prob_clip)
-                resid = p - y[:, None]
-                resid[:, doubled] *= (1.0 + y)[:, None]
-                resid[:, ~active] = 0.0
-                total += (xb.T @ resid).T
-            g = total / denom[:, None]
-            g[:, 1:] += 2.0 * l2[:, None] * w[:, 1:]
-            w = np.where(active[:, None], w - rates[:, None] * g, w)
-        yield w
+    members = [(p.points.T.copy(), p.bends, p.doubled) for p in paths]
+
+    def run(batches):
+        slopes = [np.zeros(points.T.shape) for points, _, _ in members]
+        curves = [np.zeros((len(bends), len(points), len(points))) for points, bends, _ in members]
+        for batch in batches:
+            for block in batch.column("block"):
+                rows = np.frombuffer(block.as_buffer()).reshape(-1, len(members[0][0]) + 1)
+                # A few rows at a time: each meets every point of every path.
+                for at in range(0, len(rows), 256):
+                    x, y = rows[at:at + 256, :-1], rows[at:at + 256, -1:]
+                    for k, (points, bends, doubled) in enumerate(members):
+                        p = np.clip(x @ points, -logit_clip, logit_clip)
+                        np.exp(np.negative(p, out=p), out=p)
+                        p = np.clip(np.reciprocal(np.add(p, 1.0, out=p), out=p), prob_clip, 1.0 - prob_clip, out=p)
+                        weight = 1.0 + y if doubled else np.ones_like(y)
+                        bent = weight * p[:, bends] * (1.0 - p[:, bends])
+                        curves[k] += np.matmul((x[:, None, :] * bent[:, :, None]).transpose(1, 2, 0), x)
+                        p -= y
+                        p *= weight
+                        slopes[k] += p.T @ x
+        flat = np.concatenate([part.ravel() for pair in zip(slopes, curves) for part in pair])
+        yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()], pa.int64()), pa.array([flat.tobytes()], pa.binary())], ["part", "sums"])
     return run
 
 
-def _gradient_sum(blocks, weights: np.ndarray, active: np.ndarray, doubled: np.ndarray) -> np.ndarray:
-    """Σ over blocks of the per-block gradient sums, always added in block order.
+def _summed(parts: DataFrame, count: int) -> np.ndarray:
+    """The sum of the arrays of count tasks (part, sums), added in groups of FAN_IN until one group is left.
 
-    Few blocks send their sums straight to the Spark driver; many blocks are
-    first summed in groups of consecutive blocks on the executors, so the
-    driver receives one array per group. Either way the additions happen in
-    a fixed order, so a rerun gives the same weights to the last bit.
+    Always in the same order, so a rerun gives the same weights to the last bit.
     """
-    partial = blocks.mapPartitions(_partial_gradients(weights, active, doubled))
-    n = blocks.getNumPartitions()
-    if n <= DIRECT_SUM_BLOCKS:
-        parts = partial.collect()
-    else:
-        fan = max(2, int(np.ceil(np.sqrt(n))))
-
-        def keyed(index, it):
-            for g in it:
-                yield index // fan, (index, g)
-
-        def ordered_sum(items):
-            total = None
-            for _, g in sorted(items, key=lambda item: item[0]):
-                total = g if total is None else total + g
-            return total
-
-        groups = (partial.mapPartitionsWithIndex(keyed).groupByKey(numPartitions=fan)
-                  .mapValues(ordered_sum).collect())
-        parts = [g for _, g in sorted(groups, key=lambda kv: kv[0])]
-    total = np.zeros_like(weights)
-    for part in parts:
-        total += part
-    return total
+    def add(batches):
+        for batch in batches:
+            for group, arrays in zip(batch.column("part"), batch.column("arrays")):
+                total = sum(np.frombuffer(a["sums"].as_buffer()) for a in arrays)
+                yield pa.RecordBatch.from_arrays([pa.array([group.as_py()], pa.int64()), pa.array([total.tobytes()], pa.binary())], ["part", "sums"])
+
+    while count > FAN_IN:
+        grouped = parts.groupBy(F.floor(F.col("part") / FAN_IN).alias("part")).agg(F.sort_array(F.collect_list(F.struct("part", "sums"))).alias("arrays"))
+        parts, count = grouped.mapInArrow(add, "part long, sums binary"), math.ceil(count / FAN_IN)
+    return sum(np.frombuffer(r["sums"]) for r in sorted(parts.collect(), key=lambda r: r["part"]))
 
 
 def fit_fixed_step(design: DataFrame, members=config.MEMBERS,
@@ -219,25 +188,26 @@ def fit_fixed_step(design: DataFrame, members=config.MEMBERS,
 
     Objective per member: mean of c_i·logloss + λ‖β‖², c_i = 2 for churned rows
     of a member that doubles positives, else 1; β excludes the intercept.
-    `steps` overrides the schedule per member number (used by tests).
+    `steps` overrides the schedule per member number.
 
-    A design matrix of several blocks takes one Spark job per step: tasks
-    return per-block gradient sums and the Spark driver applies the update.
-    A matrix that is a single block (at most ROWS_PER_BLOCK rows, so a single
-    partition either way) has nothing to synchronise, and its block's task runs
-    the whole schedule in one job with the same arithmetic.
+    Taken one after another, the steps would need a pass over the data each. Instead,
+    every pass measures the slope at all points of a guessed way at once, and the
+    way is walked anew with these slopes (Newton's method on the whole way). What
+    was right stays right and at least one more step becomes so; in practice a dozen passes
+    settle a thousand steps to the last digits.
     """
-    blocks, n, pos = design_blocks(design, rows_per_block)
+    blocks, tasks, n, pos = design_blocks(design, rows_per_block)
+    paths = [_Path(m, (steps or {}).get(m.member, m.steps), n + pos if m.double_positives else n) for m in members]
     try:
-        schedule, rates, l2, doubled, denom = _schedule_arrays(members, steps, n, pos)
-        if blocks.getNumPartitions() == 1:
-            return blocks.mapPartitions(
-                _whole_schedule(schedule, rates, l2, doubled, denom, N_TERMS)).collect()[0]
-        w = np.zeros((len(members), N_TERMS))
-        for s in range(int(schedule.max(initial=0))):
-            active = schedule > s
-            w = _update(w, _gradient_sum(blocks, w.copy(), active, doubled), active, rates, l2, denom)
-        return w
+        for _ in range(max(len(p.points) for p in paths) if n else 0):
+            sums = _summed(blocks.mapInArrow(_slopes_and_curves(paths), "part long, sums binary"), tasks)
+            moved = 0.0
+            for p in paths:
+                slopes, curves, sums = np.split(sums, np.cumsum([p.points.size, len(p.bends) * N_TERMS ** 2]))
+                moved = max(moved, p.walk(slopes.reshape(p.points.shape), curves.reshape(-1, N_TERMS, N_TERMS)))
+            if moved <= SETTLED * max(1.0, *(float(np.abs(p.end).max()) for p in paths)):
+                break
+        return np.array([p.end for p in paths])
     finally:
         blocks.unpersist()
 

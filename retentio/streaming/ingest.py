@@ -1,9 +1,7 @@
 """Incremental jobs over sheets that keep receiving rows.
 
-Results are kept as upsert logs: each micro-batch writes the rows it changed
-under `<out>/<table>/batch=<id>/`, overwriting only its own folder, so a
-replayed batch adds nothing. The current table is, per key, the row of the
-highest batch. Stateful aggregations keep their state in the query's
+Results are kept as change logs: each micro-batch writes the rows it changed,
+and the current table is, per key, the row of the highest batch. Stateful aggregations keep their state in the query's
 checkpoint, so a restart resumes without losing or double-counting input.
 No watermark is set: rows arriving months after their timestamp still count.
 """
@@ -21,24 +19,10 @@ from retentio.operators.responses import RESPONSES_CONFORMED_COLUMNS, responses_
 from retentio.session import bounded_broadcast, scratch_dir
 from retentio.sources import tables as src
 from retentio.sources.conform import conform
+from retentio.streaming.changelog import changes, current, write_changes
 from retentio.streaming.refresh import (received_tables, sheets_stream, store_batch, table_stream)
 
 
-# ---------------------------------------------------------------- upsert logs
-
-def write_changes(df: DataFrame, out: str, batch_id: int) -> None:
-    """Stores one batch's changed rows; a replay of the batch overwrites them."""
-    df.write.mode("overwrite").parquet(f"{out}/batch={batch_id:012d}")
-
-
-def current(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """Per key, the row written by the highest batch."""
-    log = spark.read.parquet(out)
-    values = [c for c in log.columns if c not in keys and c != "batch"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
 def _start(frame: DataFrame, process, checkpoint: str, available_now: bool, every: str,
            mode: str = "append") -> StreamingQuery:
     writer = frame.writeStream.outputMode(mode).foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -67,7 +51,7 @@ def interaction_profile_stream(spark: SparkSession, root: str, out: str, checkpo
         F.count("hours").alias("n_hours"),
         F.max("hours").alias("max_hours"),
         count_where(F.col("hours") > config.SLA_HOURS).alias("n_breached"))
-    return _start(counters, lambda df, bid: write_changes(df, out, bid), checkpoint, available_now, every,
+    return _start(counters, lambda df, bid: write_changes(df, out, bid, ["N_Cliente"]), checkpoint, available_now, every,
                   mode="update")
 
 
@@ -99,7 +83,7 @@ def survey_status_stream(spark: SparkSession, root: str, out: str, checkpoint: s
     latest = (rows.filter(F.col("ID_Encuesta").isNotNull()).groupBy("ID_Encuesta")
               .agg(F.max_by(F.struct("N_Cliente", "Etapa", "Estado"), "row_seq").alias("last"),
                    F.count(F.lit(1)).alias("n_rows")))
-    return _start(latest, lambda df, bid: write_changes(df, out, bid), checkpoint, available_now, every,
+    return _start(latest, lambda df, bid: write_changes(df, out, bid, ["ID_Encuesta"]), checkpoint, available_now, every,
                   mode="update")
 
 
@@ -130,7 +114,7 @@ def customer_upsert_stream(spark: SparkSession, root: str, out: str, checkpoint:
               .agg(F.max_by(F.struct(*cols), "row_seq").alias("last"),
                    F.max("row_seq").alias("last_row_seq"),
                    F.count(F.lit(1)).alias("n_rows")))
-    return _start(latest, lambda df, bid: write_changes(df, out, bid), checkpoint, available_now, every,
+    return _start(latest, lambda df, bid: write_changes(df, out, bid, ["N_Cliente"]), checkpoint, available_now, every,
                   mode="update")
 
 
@@ -155,15 +139,13 @@ ANSWER_SHEETS = {"Encuestas": "encuestas", "Preguntas": "preguntas", "Respuestas
 
 
 def response_ingest_stream(spark: SparkSession, root: str, out: str, checkpoint: str,
-                           available_now: bool = False, every: str = "30 seconds",
-                           with_stage_means: bool = False, with_daily_scores: bool = False) -> StreamingQuery:
+                           available_now: bool = False, every: str = "30 seconds") -> StreamingQuery:
     """Resolves streamed answers against the surveys and questions received so far.
 
     Each batch resolves its new answers, plus earlier answers whose survey or
     question key received a new row in this batch (their stage or metric may
     change), and upserts them into `<out>/clean` by row_seq. Unusable scores of
-    new answers go to `<out>/quarantine`. Daily scores, if asked for, are
-    worked out anew for the days of all answers written.
+    new answers go to `<out>/quarantine`.
     """
     columns = {t: list(src.raw_table(spark, root, t).columns) for t in ANSWER_SHEETS}
 
@@ -194,15 +176,8 @@ def response_ingest_stream(spark: SparkSession, root: str, out: str, checkpoint:
             preguntas=_conformed_or_empty(spark, got["Preguntas"], "Preguntas", columns),
             respuestas=conform(affected, "Respuestas"))
         clean = responses_conformed(tables).drop("Respuesta")
-        write_changes(clean, f"{out}/clean", batch_id)
-        write_changes(audits.response_score_quarantine(conform(new, "Respuestas")), f"{out}/quarantine", batch_id)
-        if with_stage_means:
-            write_changes(stage_score_means(current(spark, f"{out}/clean", ["row_seq"])),
-                          f"{out}/means", batch_id)
-        if with_daily_scores:
-            written = spark.read.schema(clean.schema).parquet(f"{out}/clean/batch={batch_id:012d}")
-            days = written.select(utc_day("Marca_Temporal").alias("day")).distinct()
-            write_changes(daily_totals(current(spark, f"{out}/clean", ["row_seq"]), days), f"{out}/daily", batch_id)
+        write_changes(clean, f"{out}/clean", batch_id, ["row_seq"])
+        write_changes(audits.response_score_quarantine(conform(new, "Respuestas")), f"{out}/quarantine", batch_id, [])
 
     frame = sheets_stream(spark, root, ANSWER_SHEETS)
     return _start(frame, process, checkpoint, available_now, every)
@@ -220,13 +195,6 @@ def _empty_schema(cols: list[str]) -> str:
     return ", ".join(f"{c} {types.get(c, 'string')}" for c in cols)
 
 
-def stage_score_means(clean: DataFrame) -> DataFrame:
-    rows = clean.filter(F.col("pre_churn") & F.col("Tipo_Metrica").isin(*config.METRICS))
-    return rows.groupBy("Etapa", F.col("Tipo_Metrica").alias("metric")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count("Score").alias("n_scores"),
-        F.avg("Score").alias("mean_score"))
-
-
 def streaming_response_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The clean answer table maintained from the answer stream."""
     out = out or scratch_dir(spark, "response-ingest")
@@ -235,48 +203,4 @@ def streaming_response_ingest(spark: SparkSession, root: str, out: str | None =
 
 
 def streaming_response_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/quarantine").drop("batch")
-
-
-def streaming_stage_score_means(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Answer counts and mean scores per pre-churn stage and metric, current after each batch."""
-    out = out or scratch_dir(spark, "stage-means")
-    _run_to_end(response_ingest_stream(spark, root, out, f"{out}/_checkpoint", available_now=True,
-                                       with_stage_means=True))
-    means = spark.read.parquet(f"{out}/means")
-    last = means.agg(F.max("batch")).first()[0]
-    return means.filter(F.col("batch") == last).drop("batch")
-
-
-# ---------------------------------------------------------------- daily scores
-
-def daily_totals(clean: DataFrame, days: DataFrame) -> DataFrame:
-    """One row for each of the given days: its answers, scores and score sum by metric.
-
-    A day stays listed when revised surveys leave it without answers, so that the
-    new row replaces the old one.
-    """
-    def totals(metric: str):
-        of = F.col("pre_churn") & (F.col("Tipo_Metrica") == metric)
-        score = F.when(of, F.col("Score"))
-        return F.struct(F.lit(metric).alias("metric"), count_where(of).alias("n_rows"),
-                        F.count(score).alias("n_scores"), F.avg(score).alias("mean_score"))
-
-    dated = clean.withColumn("day", utc_day("Marca_Temporal")).join(days, "day", "left_semi")
-    return dated.groupBy("day").agg(F.array(*[totals(m) for m in config.METRICS]).alias("totals"))
-
-
-def daily_scores_current(spark: SparkSession, out: str) -> DataFrame:
-    return current(spark, out, ["day"]).selectExpr("day", "inline(totals)").filter(F.col("n_rows") > 0)
-
-
-def streaming_daily_scores(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Daily NPS and CSAT volume and mean by answer time.
-
-    Late answers count in their own day, and answers whose survey or question
-    arrives later are counted then.
-    """
-    out = out or scratch_dir(spark, "daily-scores")
-    _run_to_end(response_ingest_stream(spark, root, out, f"{out}/_checkpoint", available_now=True,
-                                       with_daily_scores=True))
-    return daily_scores_current(spark, f"{out}/daily")
+    return changes(spark, f"{out}/quarantine").drop("batch")

@@ -19,7 +19,6 @@ from __future__ import annotations
 import datetime as _dt
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,6 +29,7 @@ from retentio.plans.saved_model import MODEL_TABLES, model_tables
 from retentio.plans.scoring import ChurnRun, forget_runs, run_for
 from retentio.session import scratch_dir
 from retentio.sources import tables as src
+from retentio.streaming.changelog import changes, read_if_any, write_changes
 
 OUTPUTS = ("scores", "alerts", "metrics", "digest", "features", "quarantine", *MODEL_TABLES)
 SHEETS = {"Clientes": "clientes", "Interacciones": "interacciones", "Encuestas": "encuestas",
@@ -59,19 +59,10 @@ def publish_run(run: ChurnRun, out_root: str, run_id: str, run_ts: _dt.datetime)
     marker.write.mode("overwrite").parquet(f"{out_root}/_runs/run={run_id}")
 
 
-# Error conditions of a folder that has not been written to; any other failure is one.
-NOTHING_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-
-
 def latest_run(spark: SparkSession, out_root: str) -> str | None:
     """The newest run whose outputs are complete, or None."""
-    try:
-        row = spark.read.parquet(f"{out_root}/_runs").agg(F.max_by("run_id", "run_ts")).first()
-    except AnalysisException as error:
-        if error.getCondition() not in NOTHING_YET:
-            raise
-        return None
-    return row[0] if row else None
+    runs = read_if_any(spark, f"{out_root}/_runs")
+    return runs.agg(F.max_by("run_id", "run_ts")).first()[0] if runs is not None else None
 
 
 def read_output(spark: SparkSession, out_root: str, name: str, run_id: str | None = None) -> DataFrame:
@@ -136,22 +127,15 @@ def received_path(out_root: str, table: str) -> str:
 
 
 def store_batch(batch: DataFrame, out_root: str, batch_id: int, columns: dict[str, list[str]]) -> None:
-    """Writes each sheet's rows of one micro-batch to its own folder, keyed by batch id."""
+    """Adds each sheet's rows of one micro-batch to its own log."""
     for table, cols in columns.items():
-        rows = batch.filter(F.col("_sheet") == table).select(*cols)
-        rows.write.mode("overwrite").parquet(f"{received_path(out_root, table)}/batch={batch_id:012d}")
+        write_changes(batch.filter(F.col("_sheet") == table).select(*cols), received_path(out_root, table), batch_id, [])
 
 
 def received_tables(spark: SparkSession, out_root: str, columns: dict[str, list[str]]) -> dict[str, DataFrame]:
-    out = {}
-    for table, cols in columns.items():
-        try:
-            out[table] = spark.read.parquet(received_path(out_root, table)).select(*cols)
-        except AnalysisException as error:
-            if error.getCondition() not in NOTHING_YET:
-                raise
-            out[table] = None
-    return out
+    """All rows received so far of each sheet, None for a sheet without any."""
+    found = {table: changes(spark, received_path(out_root, table)) for table in columns}
+    return {table: rows.select(*columns[table]) if rows is not None else None for table, rows in found.items()}
 
 
 def refresh_stream(spark: SparkSession, source_root: str, out_root: str, checkpoint: str,

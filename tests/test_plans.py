@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from helpers import assert_same_rows
 from retentio import config
 from retentio.operators import features, model
+from retentio.operators.joins import left_join
 from retentio.operators.responses import responses_conformed
 from retentio.sources import tables as src
 
@@ -25,6 +26,19 @@ def test_feature_plan_stays_in_the_jvm(spark, sf0001):
     assert "Texto_Pregunta" not in plan
 
 
+def test_answers_are_scanned_once_and_null_keys_spread(spark, sf0001):
+    found = responses_conformed(src.load_tables(spark, sf0001))
+    assert plan_text(found).count("respuestas.parquet") == 1
+    left = spark.createDataFrame([(k, None if k % 2 else k, "x") for k in range(400)], "row_seq long, ID_Encuesta long, text string")
+    # A survey whose key is the hash that a row without key is dealt out by.
+    dealt = left.filter("row_seq = 1").select(F.xxhash64(*left.columns)).first()[0]
+    right = spark.createDataFrame([(k, f"s{k}") for k in (0, 2, dealt)], "ID_Encuesta long, Etapa string")
+    joined = left_join(left, right, "ID_Encuesta")
+    assert joined.columns == ["row_seq", "ID_Encuesta", "text", "Etapa"]
+    rows = joined.collect()
+    assert {r.row_seq: r.Etapa for r in rows} == {k: f"s{k}" if k in (0, 2) else None for k in range(400)}
+
+
 def test_scoring_expression_is_jvm_only(spark):
     df = spark.createDataFrame([(1, 0.5, 2.0)], "row_seq bigint, NPS_Promedio double, CSAT_Minimo double")
     stats = [(c, i + 1, 0.0, 1.0) for i, c in enumerate(config.FEATURES)]

@@ -4,7 +4,7 @@ import pytest
 
 from helpers import assert_same_rows, duckdb_rows
 from retentio.plans import jobs
-from retentio.streaming import ingest, refresh
+from retentio.streaming import ingest, refresh, totals
 from retentio.plans.sql import jobs_with_sql, reference_sql
 
 KEYS = {
@@ -79,7 +79,7 @@ KEYS = {
 
 
 def job(name):
-    for module in (jobs, ingest, refresh):
+    for module in (jobs, ingest, refresh, totals):
         if hasattr(module, name):
             return getattr(module, name)
     raise AttributeError(name)

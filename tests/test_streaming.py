@@ -8,7 +8,7 @@ from helpers import assert_same_rows
 from retentio.operators import profiles, responses
 from retentio.plans.scoring import ChurnRun
 from retentio.sources import tables as src
-from retentio.streaming import ingest, refresh
+from retentio.streaming import changelog, ingest, refresh, totals
 
 SHEETS = ("clientes", "interacciones", "encuestas", "preguntas", "respuestas")
 
@@ -91,9 +91,9 @@ def test_daily_scores_match_batch_when_surveys_arrive_later(spark, sf0001, tmp_d
         spark.read.parquet(f"{sf0001}/{t}.parquet").write.parquet(f"{src_dir}/{t}.parquet")
     enc = spark.read.parquet(f"{sf0001}/encuestas.parquet")
     enc.filter("row_seq % 2 = 0").write.parquet(f"{src_dir}/encuestas.parquet")
-    early = rows_of(ingest.streaming_daily_scores(spark, src_dir, f"{tmp_dir}/out"))
+    early = rows_of(totals.streaming_daily_scores(spark, src_dir, f"{tmp_dir}/out"))
     enc.filter("row_seq % 2 = 1").write.mode("append").parquet(f"{src_dir}/encuestas.parquet")
-    got = rows_of(ingest.streaming_daily_scores(spark, src_dir, f"{tmp_dir}/out"))
+    got = rows_of(totals.streaming_daily_scores(spark, src_dir, f"{tmp_dir}/out"))
     assert sum(r["n_rows"] for r in early) < sum(r["n_rows"] for r in got)
     resp = responses.responses_conformed(src.load_tables(spark, sf0001))
     from retentio.functions.columns import utc_day
@@ -105,6 +105,49 @@ def test_daily_scores_match_batch_when_surveys_arrive_later(spark, sf0001, tmp_d
     assert_same_rows(got, rows_of(want), ["day", "metric"], rel=1e-9)
 
 
+def test_totals_follow_surveys_that_change_stage(spark, tmp_dir):
+    """Three deliveries: answers first, then their surveys, then one survey sent again at another stage."""
+    src_dir = f"{tmp_dir}/src"
+
+    def deliver(table, rows, schema):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{src_dir}/{table}.parquet")
+
+    def scores():
+        return {(r.Etapa, r.metric): (r.n_rows, r.n_scores, r.mean_score) for r in totals.streaming_stage_score_means(spark, src_dir, f"{tmp_dir}/out").collect()}
+
+    surveys = "row_seq long, N_Cliente long, ID_Encuesta long, Etapa string"
+    deliver("preguntas", [(1, 1, "NPS"), (2, 2, "CSAT"), (3, 3, "CES")], "row_seq long, ID_Pregunta long, Tipo_Metrica string")
+    answers = [(1, 10, 1, "8"), (2, 10, 1, "n/a"), (3, 10, 2, "4"), (4, 11, 1, "2"), (5, None, 1, "9"), (6, 10, None, "9"), (7, 10, 3, "1")]
+    given = "row_seq long, ID_Encuesta long, ID_Pregunta long, Respuesta string, Marca_Temporal timestamp, N_Cliente long"
+    deliver("respuestas", [(*a, None, 1) for a in answers], given)
+    deliver("encuestas", [(1, 1, 12, "Incidente")], surveys)
+    assert scores() == {}
+    deliver("encuestas", [(2, 1, 10, "incidente"), (3, 1, 11, "Incidente")], surveys)
+    assert scores() == {("Incidente", "NPS"): (3, 2, 5.0), ("Incidente", "CSAT"): (1, 1, 4.0)}
+    deliver("encuestas", [(4, 1, 10, "Implementacion"), (5, 1, 11, "Baja")], surveys)
+    deliver("respuestas", [(8, 10, 1, "7", None, 1)], given)
+    assert scores() == {("Implementacion", "NPS"): (3, 2, 7.5), ("Implementacion", "CSAT"): (1, 1, 4.0)}
+
+
+def test_merged_logs_read_the_same(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(changelog, "MERGE_EVERY", 3)
+    keyed, plain, want = f"{tmp_dir}/keyed", f"{tmp_dir}/plain", {}
+    assert changelog.changes(spark, keyed) is None
+    for batch in range(8):
+        rows = [(k, batch * 10 + k) for k in range(batch % 4, 6)]
+        want |= dict(rows)
+        frame = spark.createDataFrame(rows, "key long, value long")
+        # Every batch comes twice, as after a restart.
+        for _ in range(2):
+            changelog.write_changes(frame, keyed, batch, ["key"])
+            changelog.write_changes(frame, plain, batch, [])
+        assert {r.key: r.value for r in changelog.current(spark, keyed, ["key"]).collect()} == want
+    assert changelog.merged_to(spark, keyed) == 5
+    # Six rows of the base and those of the two batches after it.
+    assert changelog.changes(spark, keyed).count() == 6 + 4 + 3
+    assert changelog.current(spark, plain, []).count() == sum(6 - b % 4 for b in range(8))
+
+
 @pytest.mark.parametrize("parts", [2])
 def test_refresh_stream_equals_batch_run(spark, sf0001, tmp_dir, parts):
     src_dir = f"{tmp_dir}/src"
