@@ -139,18 +139,65 @@ def find_table(spark: SparkSession, root: str, table: str, fmt: str = "parquet")
     return None, None
 
 
+# Holds the whole text of a CSV record that doesn't fit its sheet.
+RECORD = "_record"
+
+
+def csv_records(spark: SparkSession, path: str, table: str, columns: list[str]) -> DataFrame:
+    """A CSV sheet with its declared types and RECORD, null where a record fits; customer keys stay text."""
+    types = {f.name: f.dataType for f in declared_schema(table, columns, text_keys=True)}
+    schema = T.StructType([*(T.StructField(c, types.get(c, T.StringType())) for c in columns), T.StructField(RECORD, T.StringType())])
+    return _raw_reader(spark, "csv", schema).options(mode="PERMISSIVE", columnNameOfCorruptRecord=RECORD).load(path)
+
+
+FITS = f"{RECORD} IS NULL AND row_seq IS NOT NULL"
+
+
+def damaged_records(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """sheet, row_text, reason, record: the records of a CSV sheet that are left out when it is read.
+
+    row_text is the first field. reason is 'row_seq' where the row number is no whole
+    number, 'fields' where there are more or fewer fields than in the header, 'time' where
+    Marca_Temporal is not a time, and 'value' for anything else.
+    """
+    name, columns = find_table(spark, root, table, "csv")
+    records = csv_records(spark, table_path(root, name, "csv"), table, columns)
+    # A record without row number fits its types, so its text is put together again.
+    text = F.coalesce(F.col(RECORD), F.to_csv(F.struct(*(F.col(c) for c in columns))))
+    options = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "columnNameOfCorruptRecord": RECORD}
+    fields = F.from_csv("record", ", ".join(f"`{c}` string" for c in [*columns, RECORD]), options)
+    found = records.where(f"NOT ({FITS})").select(text.alias("record")).withColumn("fields", fields)
+    whole = F.coalesce(F.col("fields")["row_seq"].rlike(r"^[+-]?\d+$"), F.lit(False))
+    time = F.col("fields")["Marca_Temporal"] if "Marca_Temporal" in columns else F.lit(None).cast("string")
+    reason = F.when(~whole, "row_seq").when(F.col("fields")[RECORD].isNotNull(), "fields").when(
+        time.isNotNull() & time.try_cast("timestamp").isNull(), "time").otherwise("value")
+    return found.select(F.lit(name).alias("sheet"), F.col("fields")[columns[0]].alias("row_text"), reason.alias("reason"), "record")
+
+
+def quarantine_damaged(spark: SparkSession, root: str, out_root: str) -> DataFrame:
+    """Writes the good rows of each CSV sheet as a typed table `<out_root>/<sheet>.parquet` and returns the damaged records, as written beside them."""
+    for table in TABLE_NAMES:
+        name, _ = find_table(spark, root, table, "csv")
+        if name is not None:
+            read_table(spark, root, table, "csv").write.parquet(table_path(out_root, name, "parquet"))
+            damaged_records(spark, root, table).write.mode("append").parquet(f"{out_root}/damaged")
+    return spark.read.parquet(f"{out_root}/damaged")
+
+
 def read_table(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Reads one table by its accepted names with a declared schema, conformed."""
+    """Reads one table by its accepted names with a declared schema, conformed.
+
+    Damaged records of a CSV sheet are left out; damaged_records() lists them.
+    """
     name, cols = find_table(spark, root, table, fmt)
     if name is None:
         raise SourceCheckError([{"table_name": table, "status": "missing"}])
+    path = table_path(root, name, fmt)
     if fmt == "csv":
-        # CSV carries no types: read every column as text, cast in conform.
-        schema = _csv_full_schema(cols)
+        df = csv_records(spark, path, table, cols).where(FITS).drop(RECORD)
     else:
-        stored = spark.read.format(fmt).load(table_path(root, name, fmt)).schema
-        schema = declared_schema(table, cols, has_text_keys(stored))
-    df = _raw_reader(spark, fmt, schema).load(table_path(root, name, fmt))
+        stored = spark.read.format(fmt).load(path).schema
+        df = _raw_reader(spark, fmt, declared_schema(table, cols, has_text_keys(stored))).load(path)
     sheet = conform(df, table)
     if fmt == "csv" and "N_Cliente" in sheet.columns and _whole_numbers(sheet, "N_Cliente"):
         sheet = sheet.withColumn("N_Cliente", F.col("N_Cliente").cast("bigint"))
