@@ -26,6 +26,10 @@ STAGE_MAP: dict[str, str] = {
 PRE_CHURN_STAGES: tuple[str, ...] = ("Comercializacion", "Implementacion", "Incidente")
 CANCELLATION_STAGE = "Baja de servicio"
 ALL_STAGES: tuple[str, ...] = PRE_CHURN_STAGES + (CANCELLATION_STAGE,)
+# Stands for the stage after a customer's last interaction.
+NO_NEXT_STAGE = "ninguna"
+# Customers with a smaller percentage of positive CSAT answers count as unhappy.
+LOW_CSAT_PERCENT = 60.0
 
 # Stage labels used by the journey reports (with accents, as shown to users).
 JOURNEY_LABELS: dict[str, str] = {

@@ -85,3 +85,37 @@ def nps_shift_after_interactions(interacciones: DataFrame, responses: DataFrame)
         F.avg(F.when(both, after - before)).alias("mean_change"))
     stages = interacciones.sparkSession.createDataFrame([(s,) for s in config.PRE_CHURN_STAGES], "stage string")
     return stages.join(found, "stage", "left").fillna(0, ["n_interactions", "n_compared"])
+
+
+def journey_transitions(interacciones: DataFrame) -> DataFrame:
+    """How often each stage is followed by each other one in a customer's history, and how soon.
+
+    An interaction logged twice counts once. The next one is looked up within the customer's
+    day first, and then on the customer's next day with any, so that no task holds a large account's whole history.
+    """
+    others = [c for c in interacciones.columns if c != "row_seq"]
+    rows = interacciones.groupBy(*others).agg(F.min("row_seq").alias("row_seq"))
+    events = rows.filter(F.col("N_Cliente").isNotNull() & F.col("Marca_Temporal").isNotNull()).select(
+        "N_Cliente", F.col("Marca_Temporal").alias("at"), "row_seq", normalize_stage(F.col("Tipo_Interaccion")).alias("stage"))
+    events = events.filter(F.col("stage").isin(*config.ALL_STAGES)).withColumn("day", utc_day("at"))
+    event, order = F.struct("at", "stage"), F.struct("at", "row_seq")
+    followed = events.withColumn("next", F.lead(event).over(Window.partitionBy("N_Cliente", "day").orderBy("at", "row_seq")))
+    days = events.groupBy("N_Cliente", "day").agg(F.min_by(event, order).alias("first"))
+    later = days.select("N_Cliente", "day", F.lead("first").over(Window.partitionBy("N_Cliente").orderBy("day")).alias("later"))
+    found = followed.join(later, ["N_Cliente", "day"]).withColumn("next", F.coalesce("next", "later"))
+    hours = (F.unix_micros("next.at") - F.unix_micros("at")) / F.lit(3.6e9)
+    pairs = found.groupBy("stage", F.coalesce("next.stage", F.lit(config.NO_NEXT_STAGE)).alias("next_stage")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(hours).alias("mean_hours"))
+    # At most one row for each pair of stages.
+    share = F.col("n") * F.lit(100.0) / F.sum("n").over(Window.partitionBy("stage"))
+    return pairs.select("stage", "next_stage", "n", share.alias("share"), "mean_hours")
+
+
+def low_csat_churn_ratio(customers: DataFrame, csat: DataFrame) -> DataFrame:
+    """How many times likelier customers with few positive CSAT answers are to have churned; those without any answer are left out."""
+    low, churned = F.col("CSAT_PctPos") < config.LOW_CSAT_PERCENT, F.col("Churn") * F.lit(100.0)
+    known = csat.filter(F.col("CSAT_PctPos").isNotNull()).select("N_Cliente", "CSAT_PctPos")
+    out = customers.join(known, "N_Cliente").agg(
+        F.count(F.when(low, 1)).alias("n_low"), F.count(F.when(~low, 1)).alias("n_other"),
+        F.avg(F.when(low, churned)).alias("churn_low"), F.avg(F.when(~low, churned)).alias("churn_other"))
+    return out.withColumn("ratio", F.when(F.col("churn_other") > 0, F.col("churn_low") / F.col("churn_other")))

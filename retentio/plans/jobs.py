@@ -339,6 +339,16 @@ def nps_shift_after_interactions(spark: SparkSession, root: str) -> DataFrame:
     return trends.nps_shift_after_interactions(run.tables.interacciones, run.responses)
 
 
+def journey_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """What customers do next after each journey stage, and how soon."""
+    return trends.journey_transitions(_tables(spark, root).interacciones)
+
+
+def low_csat_churn_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """How many times likelier customers with under 60% positive CSAT answers are to churn."""
+    return trends.low_csat_churn_ratio(customer_base(spark, root), csat_profile(spark, root))
+
+
 def stage_satisfaction_report(spark: SparkSession, root: str) -> DataFrame:
     """Answer-level NPS and CSAT per pre-churn stage."""
     return reports.stage_satisfaction_report(run_for(spark, root).responses)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,28 +32,44 @@ def fold_models(rows: DataFrame, folds: list[int], steps: dict[int, int] | None
     return models
 
 
-def cross_validation(unfilled: DataFrame, folds: int = FOLDS, steps: dict[int, int] | None = None) -> DataFrame:
-    """Quality per fold of customers, each fold scored by a model that has not seen it.
+def in_folds(unfilled: DataFrame, folds: int) -> tuple[DataFrame, dict[int, int], list[int]]:
+    """The rows with their fold, the rows in each, and the folds that have rows on both sides.
 
     A customer's fold is the remainder of the key (of its checksum, if the key is text), so all rows of a customer
-    share one; rows without a key are in fold 0. A fold needs rows on both sides.
+    share one; rows without a key are in fold 0.
     """
-    spark = unfilled.sparkSession
     key = F.crc32("N_Cliente") if dict(unfilled.dtypes)["N_Cliente"] == "string" else F.col("N_Cliente")
-    fold = F.coalesce(F.pmod(key, F.lit(folds)), F.lit(0)).cast("int")
-    rows = unfilled.withColumn("fold", fold)
+    rows = unfilled.withColumn("fold", F.coalesce(F.pmod(key, F.lit(folds)), F.lit(0)).cast("int"))
     sizes = {r["fold"]: r["count"] for r in rows.groupBy("fold").count().collect()}
-    total = sum(sizes.values())
-    listed = sorted(f for f, n in sizes.items() if n < total)
-    out = []
+    return rows, sizes, sorted(f for f, n in sizes.items() if n < sum(sizes.values()))
+
+
+def scored_by(rows: DataFrame, learned: SavedModel) -> DataFrame:
+    """fold, Churn and p of rows, by a model learned elsewhere."""
+    p = model.probability(model.standardized_terms(learned.stats), learned.weights)
+    return features.fill_with_medians(rows, learned.medians).select("fold", "Churn", p.alias("p"))
+
+
+def cross_validation(unfilled: DataFrame, folds: int = FOLDS, steps: dict[int, int] | None = None) -> DataFrame:
+    """Quality per fold of customers, each fold scored by a model that has not seen it."""
+    rows, sizes, listed = in_folds(unfilled, folds)
+    total, out = sum(sizes.values()), []
     for f, learned in zip(listed, fold_models(rows, listed, steps)):
-        terms = model.standardized_terms(learned.stats)
-        scored = features.fill_with_medians(rows, learned.medians).select(
-            "fold", "Churn", model.probability(terms, learned.weights).alias("p"))
+        scored = scored_by(rows, learned)
         best_t = evaluation.best_threshold(scored.filter(F.col("fold") != f))
         m = evaluation.metrics_at(scored.filter(F.col("fold") == f), best_t)
         out.append((f, total - sizes[f], sizes[f], *[m[c] for c in ("auc", "acc", "prec", "rec", "f1", "tp", "fp", "tn", "fn", "best_t")]))
-    return spark.createDataFrame(out, f"fold int, n_train bigint, n_test bigint, {evaluation.METRICS_SCHEMA}")
+    return unfilled.sparkSession.createDataFrame(out, f"fold int, n_train bigint, n_test bigint, {evaluation.METRICS_SCHEMA}")
+
+
+def calibration(unfilled: DataFrame, folds: int = FOLDS, bands: int = 10, steps: dict[int, int] | None = None) -> DataFrame:
+    """Predicted and observed churn by band of probability, every customer scored by a model that has not seen them."""
+    rows, _, listed = in_folds(unfilled, folds)
+    band = sum(((F.col("p") >= k / bands).cast("int") for k in range(1, bands)), F.lit(1))
+    scored = [scored_by(rows.filter(F.col("fold") == f), learned) for f, learned in zip(listed, fold_models(rows, listed, steps))]
+    every = reduce(DataFrame.union, scored, unfilled.sparkSession.createDataFrame([], "fold int, Churn int, p double"))
+    return every.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("Churn").alias("n_churned"), (F.avg("p") * 100.0).alias("predicted"), (F.avg("Churn") * 100.0).alias("observed"))
 
 
 def churn_cross_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -60,6 +77,11 @@ def churn_cross_validation(spark: SparkSession, root: str) -> DataFrame:
     return cross_validation(run_for(spark, root).unfilled)
 
 
+def churn_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Whether customers given some probability of churning churn that often."""
+    return calibration(run_for(spark, root).unfilled)
+
+
 def risk_tier_changes(spark: SparkSession, root: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
     """Customers' risk tier now and as of an earlier time, both by the saved model.
 

@@ -75,6 +75,8 @@ KEYS = {
     "alert_digest": ["run_date"],
     "executive_kpi_trend": ["month"],
     "nps_shift_after_interactions": ["stage"],
+    "journey_transitions": ["stage", "next_stage"],
+    "low_csat_churn_ratio": ["n_low"],
 }
 
 
