@@ -107,7 +107,8 @@ def customer_base(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_features(spark: SparkSession, root: str) -> DataFrame:
     """The median-filled per-customer feature table."""
-    return run_for(spark, root).features.select(*config.FEATURE_TABLE_COLUMNS)
+    run = run_for(spark, root)
+    return run.written("features", run.features.select(*config.FEATURE_TABLE_COLUMNS))
 
 
 def feature_medians(spark: SparkSession, root: str) -> DataFrame:
@@ -135,12 +136,14 @@ def model_input_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def churn_ensemble_fit(spark: SparkSession, root: str) -> DataFrame:
     """Weights of the three ensemble members after the fixed full-batch schedule."""
-    return run_for(spark, root).weights_frame()
+    run = run_for(spark, root)
+    return run.written("weights", run.weights_frame())
 
 
 def churn_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every customer row with churn probability, risk tier and recommended action."""
-    return run_for(spark, root).churn_scores()
+    run = run_for(spark, root)
+    return run.written("scores", run.churn_scores())
 
 
 def churn_converged_fit(spark: SparkSession, root: str) -> DataFrame:
@@ -198,14 +201,16 @@ def roc_curve(spark: SparkSession, root: str) -> DataFrame:
 
 def churn_model_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Best-F1 threshold, confusion counts, accuracy, precision, recall, F1 and AUC."""
-    return evaluation.metrics_frame(spark, run_for(spark, root).metrics)
+    run = run_for(spark, root)
+    return run.written("metrics", evaluation.metrics_frame(spark, run.metrics))
 
 
 # ------------------------------------------------------------------ alerts and reports
 
 def alert_list(spark: SparkSession, root: str) -> DataFrame:
     """Customers in the two highest tiers, ranked by churn probability."""
-    return run_for(spark, root).alerts
+    run = run_for(spark, root)
+    return run.written("alerts", run.alerts)
 
 
 def alert_name_search(spark: SparkSession, root: str, pattern: str = "") -> DataFrame:
@@ -368,7 +373,8 @@ def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def response_score_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Answer rows with a present but unusable score, with the reason."""
-    return audits.response_score_quarantine(_tables(spark, root).respuestas)
+    run = run_for(spark, root)
+    return run.written("quarantine", audits.response_score_quarantine(run.tables.respuestas))
 
 
 def orphan_references(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,7 @@ from retentio import config
 from retentio.functions.columns import pct1
 from retentio.operators import evaluation, features, model, profiles, risk
 from retentio.operators.responses import responses_conformed
-from retentio.session import materialize
+from retentio.session import materialize, scratch_dir
 from retentio.sources.tables import (SourceTables, load_tables, require_tables, source_format, source_report,
                                       source_snapshot)
 
@@ -44,12 +44,21 @@ class ChurnRun:
         self.exact_quantiles = exact_quantiles
         self.steps = steps
         self._held: list[DataFrame] = []
+        self._written: dict[str, str] = {}
 
     def _keep(self, df: DataFrame) -> DataFrame:
         out = materialize(df)
         self._held.append(out)
         return out
 
+    def written(self, name: str, df: DataFrame) -> DataFrame:
+        """df as read back from a table of that name, written when first asked for and shared by all who ask later."""
+        if name not in self._written:
+            path = f"{scratch_dir(self.spark, name)}/rows"
+            df.write.parquet(path)
+            self._written[name] = path
+        return self.spark.read.schema(df.schema).parquet(self._written[name])
+
     def share_inputs(self, other: "ChurnRun") -> None:
         """Reuses another run's features and design matrix (same snapshot,
         different solver), so only the fit and what follows are recomputed."""

@@ -184,21 +184,31 @@ def quarantine_damaged(spark: SparkSession, root: str, out_root: str) -> DataFra
     return spark.read.parquet(f"{out_root}/damaged")
 
 
+def sheet_schema(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> T.StructType:
+    """The declared types of the columns a sheet is read for, as spelled in its file."""
+    name, columns = find_table(spark, root, table, fmt)
+    if name is None:
+        raise SourceCheckError([{"table_name": table, "status": "missing"}])
+    stored = _csv_full_schema(columns) if fmt == "csv" else spark.read.format(fmt).load(table_path(root, name, fmt)).schema
+    return declared_schema(table, columns, has_text_keys(stored))
+
+
+def _conformed(spark: SparkSession, root: str, table: str, name: str, columns: list[str], fmt: str) -> DataFrame:
+    path = table_path(root, name, fmt)
+    if fmt == "csv":
+        return conform(csv_records(spark, path, table, columns).where(FITS).drop(RECORD), table)
+    return conform(_raw_reader(spark, fmt, sheet_schema(spark, root, table, fmt)).load(path), table)
+
+
 def read_table(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Reads one table by its accepted names with a declared schema, conformed.
 
     Damaged records of a CSV sheet are left out; damaged_records() lists them.
     """
-    name, cols = find_table(spark, root, table, fmt)
+    name, columns = find_table(spark, root, table, fmt)
     if name is None:
         raise SourceCheckError([{"table_name": table, "status": "missing"}])
-    path = table_path(root, name, fmt)
-    if fmt == "csv":
-        df = csv_records(spark, path, table, cols).where(FITS).drop(RECORD)
-    else:
-        stored = spark.read.format(fmt).load(path).schema
-        df = _raw_reader(spark, fmt, declared_schema(table, cols, has_text_keys(stored))).load(path)
-    sheet = conform(df, table)
+    sheet = _conformed(spark, root, table, name, columns, fmt)
     if fmt == "csv" and "N_Cliente" in sheet.columns and _whole_numbers(sheet, "N_Cliente"):
         sheet = sheet.withColumn("N_Cliente", F.col("N_Cliente").cast("bigint"))
     return sheet
@@ -227,7 +237,7 @@ def source_report(spark: SparkSession, root: str, fmt: str = "parquet") -> list[
     """One entry per required table: accepted name found, row count, status.
 
     Row counts of Parquet tables come from file footers, so the check stays
-    cheap at any size.
+    cheap at any size. Damaged records of CSV sheets don't count.
     """
     report = []
     for table in TABLE_NAMES:
@@ -235,8 +245,7 @@ def source_report(spark: SparkSession, root: str, fmt: str = "parquet") -> list[
         if name is None:
             report.append({"table_name": table, "found_as": None, "n_rows": None, "status": "missing"})
             continue
-        df = _raw_reader(spark, fmt, _csv_full_schema(cols) if fmt == "csv" else None)
-        n = df.load(table_path(root, name, fmt)).count()
+        n = _conformed(spark, root, table, name, cols, fmt).count()
         report.append({"table_name": table, "found_as": name, "n_rows": n,
                        "status": "ok" if n > 0 else "empty"})
     ok = all(r["status"] == "ok" for r in report)

@@ -39,7 +39,7 @@ def _run_to_end(query: StreamingQuery) -> None:
 def interaction_profile_stream(spark: SparkSession, root: str, out: str, checkpoint: str,
                                available_now: bool = False, every: str = "30 seconds") -> StreamingQuery:
     """Per-customer interaction counters kept as streaming state (update mode)."""
-    rows = conform(table_stream(spark, root, src.find_table(spark, root, "Interacciones")[0]), "Interacciones")
+    rows = conform(table_stream(spark, root, "Interacciones"), "Interacciones")
     stage = normalize_stage(F.col("Tipo_Interaccion"))
     hours = to_number(F.col("Tiempo_Resolucion_Horas"))
     kept = (rows.filter(F.col("N_Cliente").isNotNull() & is_pre_churn(stage))
@@ -79,7 +79,7 @@ def streaming_interaction_profile(spark: SparkSession, root: str, out: str | Non
 
 def survey_status_stream(spark: SparkSession, root: str, out: str, checkpoint: str,
                          available_now: bool = False, every: str = "30 seconds") -> StreamingQuery:
-    rows = conform(table_stream(spark, root, src.find_table(spark, root, "Encuestas")[0]), "Encuestas")
+    rows = conform(table_stream(spark, root, "Encuestas"), "Encuestas")
     latest = (rows.filter(F.col("ID_Encuesta").isNotNull()).groupBy("ID_Encuesta")
               .agg(F.max_by(F.struct("N_Cliente", "Etapa", "Estado"), "row_seq").alias("last"),
                    F.count(F.lit(1)).alias("n_rows")))
@@ -108,7 +108,7 @@ CUSTOMER_TEXT = ("Estado_Cliente", "Razon_Social", "Segmento", "Industria", "Ant
 
 def customer_upsert_stream(spark: SparkSession, root: str, out: str, checkpoint: str,
                            available_now: bool = False, every: str = "30 seconds") -> StreamingQuery:
-    rows = conform(table_stream(spark, root, src.find_table(spark, root, "Clientes")[0]), "Clientes")
+    rows = conform(table_stream(spark, root, "Clientes"), "Clientes")
     cols = [c for c in CUSTOMER_TEXT if c in rows.columns]
     latest = (rows.filter(F.col("N_Cliente").isNotNull()).groupBy("N_Cliente")
               .agg(F.max_by(F.struct(*cols), "row_seq").alias("last"),
@@ -135,7 +135,7 @@ def streaming_customer_upsert(spark: SparkSession, root: str, out: str | None =
 
 # ---------------------------------------------------------------- answers
 
-ANSWER_SHEETS = {"Encuestas": "encuestas", "Preguntas": "preguntas", "Respuestas": "respuestas"}
+ANSWER_SHEETS = ("Encuestas", "Preguntas", "Respuestas")
 
 
 def response_ingest_stream(spark: SparkSession, root: str, out: str, checkpoint: str,
@@ -147,7 +147,7 @@ def response_ingest_stream(spark: SparkSession, root: str, out: str, checkpoint:
     change), and upserts them into `<out>/clean` by row_seq. Unusable scores of
     new answers go to `<out>/quarantine`.
     """
-    columns = {t: list(src.raw_table(spark, root, t).columns) for t in ANSWER_SHEETS}
+    columns = {t: src.sheet_schema(spark, root, t).names for t in ANSWER_SHEETS}
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

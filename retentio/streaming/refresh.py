@@ -32,8 +32,7 @@ from retentio.sources import tables as src
 from retentio.streaming.changelog import changes, read_if_any, write_changes
 
 OUTPUTS = ("scores", "alerts", "metrics", "digest", "features", "quarantine", *MODEL_TABLES)
-SHEETS = {"Clientes": "clientes", "Interacciones": "interacciones", "Encuestas": "encuestas",
-          "Preguntas": "preguntas", "Respuestas": "respuestas"}
+SHEETS = tuple(src.TABLE_NAMES)
 
 
 def new_run_id(ts: _dt.datetime | None = None) -> str:
@@ -41,8 +40,26 @@ def new_run_id(ts: _dt.datetime | None = None) -> str:
     return ts.strftime("%Y%m%dT%H%M%S%f")
 
 
-def publish_run(run: ChurnRun, out_root: str, run_id: str, run_ts: _dt.datetime) -> None:
-    """Writes the run's outputs, then its completion marker."""
+# Runs that this session has published under each folder, with their times.
+_PUBLISHED: dict[str, dict[str, _dt.datetime]] = {}
+
+
+def retire_runs(spark: SparkSession, out_root: str, keep: int) -> None:
+    """Removes the outputs of all but the newest `keep` runs that this session has published.
+
+    What other sessions published is left alone, and so are the markers, which stay as a
+    record. Whoever reads a run can finish as long as fewer than `keep` newer ones come out meanwhile.
+    """
+    made = _PUBLISHED.get(out_root, {})
+    for run_id in sorted(made, key=lambda r: (made[r], r))[:-keep]:
+        for name in OUTPUTS:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out_root}/{name}/run={run_id}")
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        del made[run_id]
+
+
+def publish_run(run: ChurnRun, out_root: str, run_id: str, run_ts: _dt.datetime, keep: int | None = None) -> None:
+    """Writes the run's outputs, then its completion marker; of the runs of this session, the newest `keep` stay."""
     spark = run.spark
     frames = {
         "scores": run.churn_scores(),
@@ -57,6 +74,9 @@ def publish_run(run: ChurnRun, out_root: str, run_id: str, run_ts: _dt.datetime)
         frames[name].write.mode("overwrite").parquet(f"{out_root}/{name}/run={run_id}")
     marker = spark.createDataFrame([(run_id, run_ts)], "run_id string, run_ts timestamp")
     marker.write.mode("overwrite").parquet(f"{out_root}/_runs/run={run_id}")
+    _PUBLISHED.setdefault(out_root, {})[run_id] = run_ts
+    if keep:
+        retire_runs(spark, out_root, keep)
 
 
 def latest_run(spark: SparkSession, out_root: str) -> str | None:
@@ -74,7 +94,7 @@ def read_output(spark: SparkSession, out_root: str, name: str, run_id: str | Non
 
 
 def refresh_now(spark: SparkSession, source_root: str, out_root: str, fmt: str | None = None,
-                run_ts: _dt.datetime | None = None) -> DataFrame:
+                run_ts: _dt.datetime | None = None, keep: int | None = None) -> DataFrame:
     """Validates, rebuilds, retrains, scores and publishes one run; returns its scores.
 
     The sheets are read afresh, and the new run replaces all that the session
@@ -85,7 +105,7 @@ def refresh_now(spark: SparkSession, source_root: str, out_root: str, fmt: str |
     run = run_for(spark, source_root, fmt)
     ts = run_ts or _dt.datetime.now(_dt.timezone.utc)
     run_id = new_run_id(ts)
-    publish_run(run, out_root, run_id, ts)
+    publish_run(run, out_root, run_id, ts, keep)
     return read_output(spark, out_root, "scores", run_id)
 
 
@@ -96,29 +116,25 @@ def churn_refresh_batch(spark: SparkSession, root: str, out_root: str | None = N
 
 # ---------------------------------------------------------------- streaming
 
-def table_stream(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """A table read as a stream of appended files, with the table's declared schema.
+def table_stream(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """A sheet read as a stream of appended files, with its declared schema.
 
-    A table stored as a folder is watched as such; a table stored as one file
+    A sheet stored as a folder is watched as such; one stored as a single file
     is watched through its parent folder, filtered to that file name.
     """
-    path = src.table_path(root, name, fmt)
-    static = spark.read.format(fmt).load(path)
-    reader = spark.readStream.format(fmt).schema(static.schema)
-    files = static.inputFiles()
+    schema = src.sheet_schema(spark, root, table, fmt)
+    name, _ = src.find_table(spark, root, table, fmt)
+    path, reader = src.table_path(root, name, fmt), spark.readStream.format(fmt).schema(schema)
+    files = spark.read.format(fmt).schema(schema).load(path).inputFiles()
     if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.{fmt}"):
         return reader.option("pathGlobFilter", f"{name}.{fmt}").load(root)
     return reader.load(path)
 
 
-def sheets_stream(spark: SparkSession, root: str, sheets: dict[str, str] = SHEETS,
-                  fmt: str = "parquet") -> DataFrame:
+def sheets_stream(spark: SparkSession, root: str, sheets: tuple[str, ...] = SHEETS, fmt: str = "parquet") -> DataFrame:
     """The named sheets as one stream: each row tagged with its sheet, columns
     of the other sheets null."""
-    parts = []
-    for table, name in sheets.items():
-        found, _ = src.find_table(spark, root, table, fmt)
-        parts.append(table_stream(spark, root, found or name, fmt).withColumn("_sheet", F.lit(table)))
+    parts = [table_stream(spark, root, table, fmt).withColumn("_sheet", F.lit(table)) for table in sheets]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
@@ -140,13 +156,13 @@ def received_tables(spark: SparkSession, out_root: str, columns: dict[str, list[
 
 def refresh_stream(spark: SparkSession, source_root: str, out_root: str, checkpoint: str,
                    fmt: str = "parquet", available_now: bool = False,
-                   every: str = "30 seconds", run_options: dict | None = None) -> StreamingQuery:
+                   every: str = "30 seconds", run_options: dict | None = None, keep: int | None = None) -> StreamingQuery:
     """Starts the continuous refresh; returns the running query.
 
-    `run_options` are passed to each batch's ChurnRun (solver, schedule).
+    `run_options` are passed to each batch's ChurnRun (solver, schedule). With `keep`, only
+    that many of its runs stay published.
     """
-    columns = {t: list(spark.read.format(fmt).load(src.table_path(
-        source_root, src.find_table(spark, source_root, t, fmt)[0], fmt)).columns) for t in SHEETS}
+    columns = {t: src.sheet_schema(spark, source_root, t, fmt).names for t in SHEETS}
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -161,10 +177,10 @@ def refresh_stream(spark: SparkSession, source_root: str, out_root: str, checkpo
                                         received["Encuestas"], received["Preguntas"], received["Respuestas"])
         run = ChurnRun(spark, tables, **(run_options or {}))
         ts = _dt.datetime.now(_dt.timezone.utc)
-        publish_run(run, out_root, f"batch-{batch_id:012d}", ts)
+        publish_run(run, out_root, f"batch-{batch_id:012d}", ts, keep)
         run.release()
 
-    writer = (sheets_stream(spark, source_root, SHEETS, fmt).writeStream
+    writer = (sheets_stream(spark, source_root, fmt=fmt).writeStream
               .foreachBatch(process).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
     return writer.start()

@@ -30,11 +30,11 @@ def announce(spark: SparkSession, inbox: str, snapshot: str, at: _dt.datetime |
 
 
 def snapshot_stream(spark: SparkSession, inbox: str, out_root: str, checkpoint: str, available_now: bool = False,
-                    every: str = "30 seconds", run_options: dict | None = None) -> StreamingQuery:
+                    every: str = "30 seconds", run_options: dict | None = None, keep: int | None = None) -> StreamingQuery:
     """Publishes a scoring run for each newest snapshot that inbox announces.
 
     Runs are dated by the announcement, so one that comes late or is replayed after a restart
-    never hides a newer run. `<out_root>/_rejected` lists the snapshots that failed the load check.
+    never hides a newer run. `<out_root>/_rejected` lists the snapshots that failed the load check. With `keep`, only that many of its runs stay published.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         newest = batch.orderBy(F.col("announced_at").desc(), F.col("snapshot").desc()).first()
@@ -47,7 +47,7 @@ def snapshot_stream(spark: SparkSession, inbox: str, out_root: str, checkpoint:
             rejected.write.mode("overwrite").parquet(f"{out_root}/_rejected/batch={batch_id:012d}")
             return
         run = ChurnRun(spark, src.load_tables(spark, root, fmt, check=False), **(run_options or {}))
-        publish_run(run, out_root, new_run_id(newest["announced_at"]), newest["announced_at"])
+        publish_run(run, out_root, new_run_id(newest["announced_at"]), newest["announced_at"], keep)
         run.release()
 
     announced = spark.readStream.schema(ANNOUNCEMENT).json(inbox)

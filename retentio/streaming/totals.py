@@ -68,7 +68,7 @@ def answer_totals_stream(spark: SparkSession, root: str, out: str, checkpoint: s
     The answers must name their survey and question; those without either never count.
     """
     def sheet(table: str) -> DataFrame:
-        return conform(table_stream(spark, root, src.find_table(spark, root, table)[0]), table)
+        return conform(table_stream(spark, root, table), table)
 
     day = F.coalesce(F.datediff(utc_day("Marca_Temporal"), F.lit("1970-01-01").cast("date")), F.lit(NO_DAY))
     answers = sheet("Respuestas").where("ID_Encuesta IS NOT NULL AND ID_Pregunta IS NOT NULL").select(

@@ -7,7 +7,8 @@ import pytest
 
 from helpers import assert_same_rows
 from retentio.plans.saved_model import restore
-from retentio.sources.tables import SourceCheckError
+from retentio.plans.scoring import ChurnRun
+from retentio.sources.tables import SourceCheckError, load_tables
 from retentio.streaming import refresh
 
 
@@ -35,6 +36,23 @@ def test_published_model_scores_without_a_new_fit(spark, sf0001, tmp_dir):
     assert_same_rows([r.asDict() for r in scored.collect()], [r.asDict() for r in want.collect()], ["row_seq"])
 
 
+def test_a_set_number_of_runs_stays(spark, sf0001, tmp_dir):
+    run = ChurnRun(spark, load_tables(spark, sf0001), steps={1: 2, 2: 2, 3: 2})
+    day = lambda n: dt.datetime(2027, 1, n)
+    refresh.publish_run(run, tmp_dir, "from-before", day(1))
+    # As if another session had published the first one.
+    refresh._PUBLISHED.pop(tmp_dir)
+    being_read = None
+    for n in (2, 3, 5, 4):
+        refresh.publish_run(run, tmp_dir, f"run-{n}", day(n), keep=2)
+        being_read = being_read or refresh.read_output(spark, tmp_dir, "scores")
+        if n == 3:
+            assert being_read.count() == run.scored.count()
+    for name in refresh.OUTPUTS:
+        assert sorted(os.listdir(f"{tmp_dir}/{name}")) == ["run=from-before", "run=run-4", "run=run-5"]
+    assert refresh.latest_run(spark, tmp_dir) == "run-5"
+
+
 def test_failed_validation_writes_nothing(spark, sf0001, tmp_dir):
     src_dir = f"{tmp_dir}/src"
     for t in ("clientes", "interacciones", "encuestas", "respuestas"):
