@@ -137,8 +137,9 @@ class _Path:
 
 def _slopes_and_curves(paths: list[_Path]):
     """Per task, the sums over its rows of the loss's slope at every point and of its curvature at the bends, in one array."""
-    logit_clip, prob_clip = config.LOGIT_CLIP, config.PROB_CLIP
-    members = [(p.points.T.copy(), p.bends, p.doubled) for p in paths]
+    prob_clip = config.PROB_CLIP
+    # Negative, as the logistic function needs them.
+    members = [(-p.points.T, p.bends, p.doubled) for p in paths]
 
     def run(batches):
         slopes = [np.zeros(points.T.shape) for points, _, _ in members]
@@ -150,15 +151,16 @@ def _slopes_and_curves(paths: list[_Path]):
                 for at in range(0, len(rows), 256):
                     x, y = rows[at:at + 256, :-1], rows[at:at + 256, -1:]
                     for k, (points, bends, doubled) in enumerate(members):
-                        p = np.clip(x @ points, -logit_clip, logit_clip)
-                        np.exp(np.negative(p, out=p), out=p)
-                        p = np.clip(np.reciprocal(np.add(p, 1.0, out=p), out=p), prob_clip, 1.0 - prob_clip, out=p)
-                        weight = 1.0 + y if doubled else np.ones_like(y)
-                        bent = weight * p[:, bends] * (1.0 - p[:, bends])
-                        curves[k] += np.matmul((x[:, None, :] * bent[:, :, None]).transpose(1, 2, 0), x)
+                        # Far logits overflow to a probability of 0, which is clipped like any other.
+                        with np.errstate(over="ignore"):
+                            p = np.exp(x @ points)
+                        p += 1.0
+                        np.clip(np.reciprocal(p, out=p), prob_clip, 1.0 - prob_clip, out=p)
+                        weighted = x * (1.0 + y) if doubled else x
+                        bent = p[:, bends] * (1.0 - p[:, bends])
+                        curves[k] += np.matmul((weighted[:, None, :] * bent[:, :, None]).transpose(1, 2, 0), x)
                         p -= y
-                        p *= weight
-                        slopes[k] += p.T @ x
+                        slopes[k] += p.T @ weighted
         flat = np.concatenate([part.ravel() for pair in zip(slopes, curves) for part in pair])
         yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()], pa.int64()), pa.array([flat.tobytes()], pa.binary())], ["part", "sums"])
     return run
