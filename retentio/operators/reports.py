@@ -141,12 +141,15 @@ def tier_distribution(scored: DataFrame, segment: str = config.ALL_SEGMENTS) ->
         F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("Nivel_Riesgo").asc())).alias("rank"))
 
 
-def alert_name_search(alerts: DataFrame, pattern: str | None) -> DataFrame:
-    """Alerts whose company name matches a regular expression anywhere,
-    case-insensitively with Unicode case folding; '' keeps every alert, and so
+def alert_name_search(alerts: DataFrame, pattern: str | None, literal: bool = False) -> DataFrame:
+    """Alerts whose company name matches a regular expression anywhere (or,
+    with literal, holds that very text), case-insensitively with Unicode case folding; '' keeps every alert, and so
     does a table without names."""
     if not pattern or "Razon_Social" not in alerts.columns:
         return alerts
+    if literal:
+        # Quoted as a whole; an end-of-quote mark in the text itself stands between two quotes.
+        pattern = r"\Q" + pattern.replace(r"\E", r"\E\\E\Q") + r"\E"
     return alerts.filter(F.coalesce(F.col("Razon_Social").rlike("(?iu)" + pattern), F.lit(False)))
 
 

@@ -213,10 +213,10 @@ def alert_list(spark: SparkSession, root: str) -> DataFrame:
     return run.written("alerts", run.alerts)
 
 
-def alert_name_search(spark: SparkSession, root: str, pattern: str = "") -> DataFrame:
-    """Alerts whose company name matches a regular expression; all of them when the customer sheet has no names."""
+def alert_name_search(spark: SparkSession, root: str, pattern: str = "", literal: bool = False) -> DataFrame:
+    """Alerts whose company name matches a regular expression, or holds a literal text; all of them when the customer sheet has no names."""
     run = run_for(spark, root)
-    return reports.alert_name_search(run.alerts, pattern if "Razon_Social" in run.tables.clientes.columns else None)
+    return reports.alert_name_search(run.alerts, pattern if "Razon_Social" in run.tables.clientes.columns else None, literal)
 
 
 def top_alerts(spark: SparkSession, root: str, pattern: str = "") -> DataFrame:

@@ -82,3 +82,11 @@ def test_top_alerts_labels_and_cut(spark):
     assert top.columns == ["Empresa", "Segmento", "Prob. Churn", "NPS Mín.", "CSAT Mín.", "Riesgo", "Acción", "rank"]
     assert [r["Empresa"] for r in top.collect()] == ["Empresa 1", "Empresa 10", "Empresa 11"]
     assert reports.top_alerts(alerts).count() == 8
+
+
+def test_literal_search_reads_no_signs_as_patterns(spark):
+    names = ["Sol (Norte)", "sol norte", r"A\\E+B", None, "S.A."]
+    table = spark.createDataFrame([(n,) for n in names], "Razon_Social string")
+    for text, want in (("(NORTE)", ["Sol (Norte)"]), (r"\\e+b", [r"A\\E+B"]), ("s.a.", ["S.A."]), ("[", []), ("", names)):
+        assert [r[0] for r in reports.alert_name_search(table, text, literal=True).collect()] == want
+    assert reports.alert_name_search(table, r"sol \W?norte").count() == 2
