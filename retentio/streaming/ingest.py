@@ -1,8 +1,9 @@
 """Incremental jobs over sheets that keep receiving rows.
 
 Results are kept as change logs: each micro-batch writes the rows it changed,
-and the current table is, per key, the row of the highest batch. Stateful aggregations keep their state in the query's
-checkpoint, so a restart resumes without losing or double-counting input.
+and the current table is, per key, the row of the highest batch. Stateful
+aggregations keep their state in the query's checkpoint, so a restart resumes
+without losing or double-counting input.
 No watermark is set: rows arriving months after their timestamp still count.
 """
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retentio import config
-from retentio.functions.columns import count_where, is_pre_churn, normalize_stage, pct1, to_number, utc_day
+from retentio.functions.columns import count_where, is_pre_churn, normalize_stage, pct1, to_number
 from retentio.operators import audits
 from retentio.operators.responses import RESPONSES_CONFORMED_COLUMNS, responses_conformed
 from retentio.session import bounded_broadcast, scratch_dir
