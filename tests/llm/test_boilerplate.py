@@ -1,3 +1,5 @@
+import random
+
 from retentio.llm import boilerplate
 
 
@@ -22,6 +24,21 @@ def test_copies_of_a_page_count_once(spark):
     assert got == {k: f"Story {k}" for k in range(40)} | {100 + k: "Copied story\nin two lines" for k in range(20)}
 
 
+def test_near_copies_keep_what_they_share(spark):
+    rng = random.Random(5)
+    line = lambda: " ".join(f"w{rng.randrange(5000)}" for _ in range(15))
+    article = [line() for _ in range(12)]
+    edited = [*article[:6], article[6].replace(" ", " changed ", 1), *article[7:]]
+    texts = [article, edited, *([line() for _ in range(12)] for _ in range(8))]
+    rows = [(k, "\n".join(["Home | News", *t]), "small.example", 1, 2) for k, t in enumerate(texts)]
+    # A large site, a third of it near copies of one page that each have a word of their own.
+    rows += [(100 + k, "\n".join(["Home | News", *article[:-1], f"{article[-1]} {k}"]), "large.example", 1, 2) for k in range(50)]
+    rows += [(200 + k, "\n".join(["Home | News", line(), line()]), "large.example", 1, 2) for k in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, hashes int, site int")
+    got = {r.doc_id: r.text for r in boilerplate.without_boilerplate(docs).collect()}
+    assert got == {r[0]: r[1].removeprefix("Home | News\n") for r in rows}
+
+
 def test_the_share_decides_on_sites_of_any_size(spark):
     rows = [(100 * n + k, ("Notice\n" if k < 3 else "") + f"Story {k}", f"{n}.example") for n in (3, 50, 70) for k in range(n)]
     rows += [(k, "Notice\nOnly page", "1.example") for k in range(2)]
