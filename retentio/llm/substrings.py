@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retentio.llm.texts import slices, staged, text_buffers
 from retentio.session import bounded_broadcast
@@ -260,12 +261,19 @@ def repeated(docs: DataFrame) -> DataFrame:
     return whole.union(compared(docs, few)).union(counted(docs, many))
 
 
-def without_repeats(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """gone, widened to all bytes of every UTF-8 character that loses one."""
+    leads = np.flatnonzero((data & 0xC0) != 0x80)
+    return np.repeat(np.logical_or.reduceat(gone, leads), np.diff(leads, append=len(data))) if len(data) else gone
+
+
+def without_repeats(docs: DataFrame, carry: tuple[str, ...] = (), whole: bool = False) -> DataFrame:
     """doc_id, n_bytes, spans (start and end of the removed runs), rest (the bytes that stay), and the columns to carry.
 
     Texts are taken as UTF-8, and strings never reach from one document into
     another. All is judged on the texts as given, so of two copies none
     stays, and neither does a repeated row. Null and empty texts have nothing to remove.
+    If whole is set, a character cut in two goes as a whole, so rest is valid UTF-8.
     """
     others = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.struct(F.lit(0).alias("_"), *carry).alias("carried"))
     docs = others.withColumn("version", F.hash("text"))
@@ -283,6 +291,7 @@ def without_repeats(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
                     np.add.at(change, found.field("first").to_numpy(), 1)
                     np.add.at(change, found.field("last").to_numpy() + LENGTH, -1)
                 gone = np.cumsum(change[:-1]) > 0
+                gone = whole_characters(own, gone) if whole else gone
                 edge = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2).tolist()
                 spans.append([{"start": x, "end": y} for x, y in edge])
                 rest.append(own[~gone].tobytes())
@@ -290,5 +299,8 @@ def without_repeats(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
                                              ["doc_id", "carried", "n_bytes", "spans", "rest"])
 
     joined = docs.join(ranges, same_row(docs, ranges), "left").select(docs["doc_id"], "carried", "text", "ranges")
-    made = joined.mapInArrow(blocks, f"doc_id {id_type(docs)}, carried {docs.schema['carried'].dataType.simpleString()}, n_bytes long, spans array<struct<start:long,end:long>>, rest binary")
+    # Carried columns may have names that a schema string can't hold.
+    schema = T.StructType([*(T.StructField(c, docs.schema[c].dataType) for c in ("doc_id", "carried")), T.StructField("n_bytes", T.LongType()),
+                           *T.StructType.fromDDL("spans array<struct<start:long,end:long>>, rest binary")])
+    made = joined.mapInArrow(blocks, schema)
     return made.select("doc_id", "n_bytes", "spans", "rest", *(f"carried.{c}" for c in carry))

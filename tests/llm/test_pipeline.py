@@ -35,3 +35,17 @@ def test_stages(spark, tmp_dir):
     assert seen[3].keys() == seen[2].keys()
     packed = corpus_pipeline.run(spark, tmp_dir)
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == set(seen[3])
+
+
+def test_rows_without_a_key_of_their_own(spark, tmp_dir):
+    rng = random.Random(4)
+    text = lambda: " ".join(f"w{rng.randrange(9000)}" for _ in range(80))
+    copied, other, unnamed = text(), text(), text()
+    rows = [(7, copied), (7, other), (7, other), (3, copied), (None, copied), (None, unnamed), (None, unnamed), (9, None)]
+    docs = spark.createDataFrame([(*r, "x", 1) for r in rows], "doc_id long, text string, rest string, `a b` int")
+    kept = corpus_pipeline.one_of_each(spark, docs, tmp_dir)
+    assert kept.columns == docs.columns
+    assert sorted(map(str, ((r.doc_id, r.text) for r in kept.collect()))) == sorted(map(str, [(3, copied), (7, other), (None, unnamed), (9, None)]))
+    cleaned = corpus_pipeline.without_repeats(spark, kept, tmp_dir)
+    assert cleaned.columns == docs.columns
+    assert {(r.text, r.rest, r["a b"]) for r in cleaned.collect()} == {(t or "", "x", 1) for t in (copied, other, unnamed, None)}

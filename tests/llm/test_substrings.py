@@ -67,3 +67,12 @@ def test_long_text_in_several_chunks(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert substrings.without_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_characters_stay_whole(spark):
+    # The passages start and end inside characters that share a byte, and a text may hold U+FFFD of its own.
+    passage = "p" * 99 + "é" + "q" * 99
+    texts = ["one \ufffd \u00e9" + passage + "\u0429", "two \u0129" + passage + "\u0428", "\ufffd"]
+    made = substrings.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), whole=True)
+    got = {r.doc_id: bytes(r.rest).decode() for r in made.collect()}
+    assert got == {0: "one \ufffd ", 1: "two ", 2: "\ufffd"}
