@@ -39,17 +39,21 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of each group of near-duplicates; those without doc_id stay."""
-    groups = simhash.near_duplicates(docs.where("doc_id is not null"))
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns).union(docs.where("doc_id is null"))
+    """Keeps the document with the smallest doc_id of each group of near-duplicates.
+
+    Texts under one doc_id count as documents of their own, and so do those without any, which come last.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("version"))
+    groups = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    return docs.select(key.alias("key"), F.struct("*").alias("row")).join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Takes long passages that stand anywhere else too out of the texts; a character cut in two goes as a whole."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text"))
-    left = substrings.without_repeats(docs, others)
-    return with_text(left.withColumn("text", F.replace(F.make_valid_utf8(F.col("rest").cast("string")), F.lit("�"), F.lit(""))), docs.columns)
+    left = substrings.without_repeats(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row")), ("row",), whole=True)
+    kept = [F.col("rest").cast("string").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
+    return with_text(left.select(*kept), docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
