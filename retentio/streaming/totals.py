@@ -1,10 +1,10 @@
 """Running totals of the answers, by question, day and journey stage.
 
 An answer belongs to the stage of its survey, and the survey's row may come later
-or change. The stream therefore keeps, for each survey, its stage and what
-its answers add up to. When the stage changes, that is taken out of the old
-stage's totals and added to the new one's; a new answer is just added. No batch reads
-earlier answers, and a survey that nothing happened to is not touched.
+or change. The stream therefore keeps the stage of each survey and the answers received. When
+a stage changes, the survey's earlier answers are taken out of the old
+stage's totals and added to the new one's; a new answer is just added. Each batch is a few
+joins over all of its rows, and earlier answers are only read for surveys that moved.
 
 Questions are looked up when a report is read, so a corrected metric moves no totals.
 """
@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from retentio import config
 from retentio.functions.columns import normalize_stage, to_number, utc_day
@@ -27,45 +26,43 @@ from retentio.streaming.refresh import table_stream
 
 KEYS = ["question", "day", "stage"]
 SUMS = ["n_rows", "n_scores", "total"]
-TOTALS = "question long, day int, stage string, n_rows long, n_scores long, total double"
-HELD = "row_seq long, stage string, question array<long>, day array<int>, n_rows array<long>, n_scores array<long>, total array<double>"
 # Stands for the day of answers without a time.
 NO_DAY = -2 ** 31
 
 
-def _changes_of_a_survey():
-    """What the new rows of one survey change in the totals; a closure, so that tasks don't need this package."""
-    def follow(key, frames, state):
-        import pandas as pd
-
-        seq, stage, *lists = state.get if state.exists else (-1, None, [], [], [], [], [])
-        held = {(q, d): sums for q, d, *sums in zip(*lists)}
-        before, fresh = stage, {}
-        for frame in frames:
-            for row in frame.itertuples(index=False):
-                if row.is_survey:
-                    if row.row_seq > seq:
-                        seq, stage = row.row_seq, row.stage if isinstance(row.stage, str) else None
-                else:
-                    n, scores, total = fresh.get((row.question, row.day), (0, 0, 0.0))
-                    known = row.score == row.score
-                    fresh[row.question, row.day] = (n + 1, scores + known, total + (row.score if known else 0.0))
-        changed = [(*k, stage, *sums) for k, sums in fresh.items()]
-        if stage != before:
-            changed += [(*k, before, *(-x for x in sums)) for k, sums in held.items()] + [(*k, stage, *sums) for k, sums in held.items()]
-        for k, sums in fresh.items():
-            held[k] = [a + b for a, b in zip(held.get(k, (0, 0, 0.0)), sums)]
-        flat = [[*k, *sums] for k, sums in held.items()]
-        state.update((int(seq), stage, *([[kind(row[i]) for row in flat] for i, kind in enumerate((int, int, int, int, float))])))
-        yield pd.DataFrame([c for c in changed if c[2] is not None], columns=["question", "day", "stage", "n_rows", "n_scores", "total"])
-    return follow
+def _before(spark: SparkSession, log: str, batch_id: int, keys: list[str]) -> DataFrame | None:
+    """A log's table before this batch, without what an earlier attempt at the batch wrote."""
+    rows = changes(spark, log) if batch_id else None
+    return latest(rows.where(F.col("batch") < batch_id), keys).drop("batch") if rows is not None else None
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*KEYS).agg(*(F.sum(c).alias(c) for c in SUMS))
+
+
+def _counted(answers: DataFrame, stages: DataFrame) -> DataFrame:
+    """The totals of answers at stages (ID_Encuesta, stage, sign); a sign of -1 takes them out."""
+    sign, known = F.col("sign"), F.col("score").isNotNull()
+    return _summed(answers.join(stages.where("stage IS NOT NULL"), "ID_Encuesta").select(
+        *KEYS, sign.alias("n_rows"), F.when(known, sign).otherwise(0).alias("n_scores"), F.when(known, sign * F.col("score")).otherwise(0.0).alias("total")))
+
+
+def _surveys_now(sent: DataFrame, before: DataFrame | None) -> DataFrame:
+    """ID_Encuesta, row_seq, stage of the surveys sent, by their last row so far, and the stage they had (was)."""
+    last = sent.groupBy("ID_Encuesta").agg(F.max(F.struct("row_seq", "stage")).alias("last"))
+    if before is None:
+        return last.select("ID_Encuesta", "last.*", F.lit(None).cast("string").alias("was"))
+    old = before.select("ID_Encuesta", F.struct("row_seq", "stage").alias("old"))
+    now = F.greatest("last", "old")
+    return last.join(old, "ID_Encuesta", "left").select("ID_Encuesta", now["row_seq"].alias("row_seq"), now["stage"].alias("stage"), F.col("old.stage").alias("was"))
 
 
 def answer_totals_stream(spark: SparkSession, root: str, out: str, checkpoint: str,
                          available_now: bool = False, every: str = "30 seconds") -> StreamingQuery:
-    """Keeps `<out>` (a change log of question, day, stage and sums) in line with the answer and survey sheets.
+    """Keeps `<out>/totals` (a change log of question, day, stage and sums) in line with the answer and survey sheets.
 
-    The answers must name their survey and question; those without either never count.
+    `<out>/answers` and `<out>/surveys` hold what later batches need to know. The answers
+    must name their survey and question; those without either never count.
     """
     def sheet(table: str) -> DataFrame:
         return conform(table_stream(spark, root, table), table)
@@ -77,22 +74,35 @@ def answer_totals_stream(spark: SparkSession, root: str, out: str, checkpoint: s
     surveys = sheet("Encuestas").where("ID_Encuesta IS NOT NULL").select(
         "ID_Encuesta", "row_seq", F.lit(True).alias("is_survey"), normalize_stage(F.col("Etapa")).alias("stage"),
         F.lit(0).cast("long").alias("question"), F.lit(0).alias("day"), F.lit(None).cast("double").alias("score"))
-    changed = answers.union(surveys).groupBy("ID_Encuesta").applyInPandasWithState(
-        _changes_of_a_survey(), TOTALS, HELD, "update", GroupStateTimeout.NoTimeout)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.groupBy(*KEYS).agg(*(F.sum(c).alias(c) for c in SUMS)).persist()
+        def stored(rows: DataFrame, name: str, keys: list[str]) -> DataFrame:
+            write_changes(rows, f"{out}/{name}", batch_id, keys)
+            return spark.read.schema(rows.schema).parquet(f"{out}/{name}/batch={batch_id:012d}")
+
+        known = _before(spark, f"{out}/surveys", batch_id, ["ID_Encuesta"])
+        new = stored(batch.where("NOT is_survey").select("ID_Encuesta", "question", "day", "score"), "answers", [])
+        sent = stored(_surveys_now(batch.where("is_survey"), known), "surveys", ["ID_Encuesta"])
+        plus = F.lit(1).cast("long").alias("sign")
+        stages = sent.select("ID_Encuesta", "stage")
+        if known is not None:
+            stages = stages.union(known.join(sent, "ID_Encuesta", "left_anti").select("ID_Encuesta", "stage"))
+        changed = _counted(new, stages.select("*", plus))
+        earlier = _before(spark, f"{out}/answers", batch_id, [])
+        moved = sent.where("NOT stage <=> was")
+        if earlier is not None and not moved.isEmpty():
+            sides = moved.select("ID_Encuesta", "stage", plus).union(moved.select("ID_Encuesta", "was", -plus))
+            changed = changed.union(_counted(earlier, sides))
+        changed = held = _summed(changed).persist()
         try:
-            # Without what an earlier attempt at this batch wrote.
-            before = changes(spark, out)
+            before = _before(spark, f"{out}/totals", batch_id, KEYS)
             if before is not None:
-                before = latest(before.where(F.col("batch") < batch_id), KEYS).join(batch.select(KEYS), KEYS, "left_semi").select(*KEYS, *SUMS)
-            both = batch if before is None else batch.unionByName(before)
-            write_changes(both.groupBy(*KEYS).agg(*(F.sum(c).alias(c) for c in SUMS)), out, batch_id, KEYS)
+                changed = changed.unionByName(before.join(changed.select(KEYS), KEYS, "left_semi").select(*KEYS, *SUMS))
+            write_changes(_summed(changed), f"{out}/totals", batch_id, KEYS)
         finally:
-            batch.unpersist()
+            held.unpersist()
 
-    writer = changed.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = answers.union(surveys).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)).start()
 
 
@@ -106,7 +116,7 @@ def means(totals: DataFrame, questions: DataFrame, by: list[str]) -> DataFrame:
 
 
 def _totals(spark: SparkSession, root: str, out: str) -> tuple[DataFrame, DataFrame]:
-    answer_totals_stream(spark, root, f"{out}/totals", f"{out}/_checkpoint", available_now=True).awaitTermination()
+    answer_totals_stream(spark, root, out, f"{out}/_checkpoint", available_now=True).awaitTermination()
     return current(spark, f"{out}/totals", KEYS), src.read_table(spark, root, "Preguntas")
 
 

@@ -129,6 +129,25 @@ def test_totals_follow_surveys_that_change_stage(spark, tmp_dir):
     assert scores() == {("Implementacion", "NPS"): (3, 2, 7.5), ("Implementacion", "CSAT"): (1, 1, 4.0)}
 
 
+def test_totals_keep_no_state_per_survey_and_ignore_outdated_rows(spark, tmp_dir):
+    """A survey row that comes late, but stands before the known one in its sheet, moves nothing."""
+    src_dir, out = f"{tmp_dir}/src", f"{tmp_dir}/out"
+
+    def run():
+        query = totals.answer_totals_stream(spark, src_dir, out, f"{out}/_checkpoint", available_now=True)
+        query.awaitTermination()
+        assert not any(p["stateOperators"] for p in query.recentProgress)
+        return {(r.question, r.stage): (r.n_rows, r.total) for r in changelog.current(spark, f"{out}/totals", totals.KEYS).collect() if r.n_rows}
+
+    answers = [(n, 10 + n % 2, 1, str(n), None, 1) for n in range(1, 5)]
+    spark.createDataFrame(answers, "row_seq long, ID_Encuesta long, ID_Pregunta long, Respuesta string, Marca_Temporal timestamp, N_Cliente long").write.parquet(f"{src_dir}/respuestas.parquet")
+    for seq, survey, stage in [(5, 10, "Incidente"), (6, 11, "Implementacion"), (2, 10, "Implementacion"), (7, 11, "Incidente")]:
+        spark.createDataFrame([(seq, 1, survey, stage)], "row_seq long, N_Cliente long, ID_Encuesta long, Etapa string").write.mode("append").parquet(f"{src_dir}/encuestas.parquet")
+        got = run()
+        assert got == {5: {(1, "Incidente"): (2, 6.0)}, 6: {(1, "Incidente"): (2, 6.0), (1, "Implementacion"): (2, 4.0)},
+                       2: {(1, "Incidente"): (2, 6.0), (1, "Implementacion"): (2, 4.0)}, 7: {(1, "Incidente"): (4, 10.0)}}[seq]
+
+
 def test_merged_logs_read_the_same(spark, tmp_dir, monkeypatch):
     monkeypatch.setattr(changelog, "MERGE_EVERY", 3)
     keyed, plain, want = f"{tmp_dir}/keyed", f"{tmp_dir}/plain", {}
