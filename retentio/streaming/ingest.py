@@ -21,7 +21,7 @@ from retentio.session import bounded_broadcast, scratch_dir
 from retentio.sources import tables as src
 from retentio.sources.conform import conform
 from retentio.streaming.changelog import changes, current, write_changes
-from retentio.streaming.refresh import (received_tables, sheets_stream, store_batch, table_stream)
+from retentio.streaming.refresh import (received_path, received_tables, sheets_stream, store_batch, table_stream)
 
 
 def _start(frame: DataFrame, process, checkpoint: str, available_now: bool, every: str,
@@ -160,17 +160,19 @@ def response_ingest_stream(spark: SparkSession, root: str, out: str, checkpoint:
     def resolve(batch: DataFrame, batch_id: int) -> None:
         store_batch(batch, out, batch_id, columns)
         got = received_tables(spark, out, columns)
-        answers = got["Respuestas"]
-        if answers is None:
+        if got["Respuestas"] is None:
             return
         new = batch.filter(F.col("_sheet") == "Respuestas").select(*columns["Respuestas"])
         new_surveys = (batch.filter((F.col("_sheet") == "Encuestas") & F.col("ID_Encuesta").isNotNull())
                        .select("ID_Encuesta").distinct())
         new_questions = (batch.filter((F.col("_sheet") == "Preguntas") & F.col("ID_Pregunta").isNotNull())
                          .select("ID_Pregunta").distinct())
-        revised = (answers.join(bounded_broadcast(new_surveys), "ID_Encuesta", "left_semi")
-                   .unionByName(answers.join(bounded_broadcast(new_questions), "ID_Pregunta", "left_semi")))
-        affected = new.unionByName(revised).dropDuplicates(["row_seq"])
+        affected = new
+        if batch_id:
+            earlier = changes(spark, received_path(out, "Respuestas")).where(F.col("batch") < batch_id).select(*columns["Respuestas"])
+            revised = (earlier.join(bounded_broadcast(new_surveys), "ID_Encuesta", "left_semi")
+                       .unionByName(earlier.join(bounded_broadcast(new_questions), "ID_Pregunta", "left_semi")))
+            affected = new.unionByName(revised).dropDuplicates(["row_seq"])
         tables = src.SourceTables(
             clientes=None, interacciones=None,
             encuestas=_conformed_or_empty(spark, got["Encuestas"], "Encuestas", columns),
