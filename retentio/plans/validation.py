@@ -21,13 +21,14 @@ AS_OF = _dt.datetime(2026, 6, 1, tzinfo=_dt.timezone.utc)
 
 def fold_models(rows: DataFrame, folds: list[int], steps: dict[int, int] | None = None) -> list[SavedModel]:
     """For each fold, the model learned from the rows of all other folds (column `fold`)."""
-    models = []
+    # The folds' models differ little, so each fit starts from the one before.
+    models, ways = [], []
     for fold in folds:
         others = rows.filter(F.col("fold") != fold)
         medians = features.feature_medians(others)
         learned = features.model_features(features.fill_with_medians(others, medians))
         stats = model.standardization_stats(learned)
-        weights = model.fit_fixed_step(model.model_input_matrix(learned, stats), steps=steps)
+        weights = model.fit_fixed_step(model.model_input_matrix(learned, stats), steps=steps, ways=ways)
         models.append(SavedModel(weights, stats, medians, {}))
     return models
 
