@@ -67,13 +67,14 @@ def answer_totals_stream(spark: SparkSession, root: str, out: str, checkpoint: s
     def sheet(table: str) -> DataFrame:
         return conform(table_stream(spark, root, table), table)
 
-    day = F.coalesce(F.datediff(utc_day("Marca_Temporal"), F.lit("1970-01-01").cast("date")), F.lit(NO_DAY))
+    # Surveys and answers are each picked out of the whole batch, so their texts and times are only read after that.
     answers = sheet("Respuestas").where("ID_Encuesta IS NOT NULL AND ID_Pregunta IS NOT NULL").select(
-        "ID_Encuesta", "row_seq", F.lit(False).alias("is_survey"), F.lit(None).cast("string").alias("stage"),
-        F.col("ID_Pregunta").alias("question"), day.alias("day"), to_number(F.col("Respuesta")).alias("score"))
+        "ID_Encuesta", "row_seq", F.lit(False).alias("is_survey"), F.col("ID_Pregunta").alias("question"),
+        F.col("Marca_Temporal").alias("at"), F.col("Respuesta").alias("text"))
     surveys = sheet("Encuestas").where("ID_Encuesta IS NOT NULL").select(
-        "ID_Encuesta", "row_seq", F.lit(True).alias("is_survey"), normalize_stage(F.col("Etapa")).alias("stage"),
-        F.lit(0).cast("long").alias("question"), F.lit(0).alias("day"), F.lit(None).cast("double").alias("score"))
+        "ID_Encuesta", "row_seq", F.lit(True).alias("is_survey"), F.lit(None).cast("long").alias("question"),
+        F.lit(None).cast("timestamp").alias("at"), F.col("Etapa").alias("text"))
+    day = F.coalesce(F.datediff(utc_day("at"), F.lit("1970-01-01").cast("date")), F.lit(NO_DAY))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         def stored(rows: DataFrame, name: str, keys: list[str]) -> DataFrame:
@@ -81,8 +82,9 @@ def answer_totals_stream(spark: SparkSession, root: str, out: str, checkpoint: s
             return spark.read.schema(rows.schema).parquet(f"{out}/{name}/batch={batch_id:012d}")
 
         known = _before(spark, f"{out}/surveys", batch_id, ["ID_Encuesta"])
-        new = stored(batch.where("NOT is_survey").select("ID_Encuesta", "question", "day", "score"), "answers", [])
-        sent = stored(_surveys_now(batch.where("is_survey"), known), "surveys", ["ID_Encuesta"])
+        new = stored(batch.where("NOT is_survey").select(
+            "ID_Encuesta", "question", day.alias("day"), to_number(F.col("text")).alias("score")), "answers", [])
+        sent = stored(_surveys_now(batch.where("is_survey").withColumn("stage", normalize_stage(F.col("text"))), known), "surveys", ["ID_Encuesta"])
         plus = F.lit(1).cast("long").alias("sign")
         stages = sent.select("ID_Encuesta", "stage")
         if known is not None:
