@@ -34,3 +34,14 @@ def test_records_in_parts_are_those_of_the_whole_file(spark, tmp_dir, small_part
     assert spark.read.text(tmp_dir).rdd.getNumPartitions() > 10
     if rows is not ROWS:
         assert got.rdd.getNumPartitions() > 10 > whole.rdd.getNumPartitions()
+
+
+def test_damaged_records_of_one_file_are_found_in_parts(spark, tmp_dir, small_parts):
+    from retentio.sources import tables
+    with open(f"{tmp_dir}/clientes.csv", "w") as file:
+        # Made up for the test: every tenth row number is damaged.
+        file.write("row_seq,N_Cliente,Estado_Cliente\n" + "".join(f"{i}{'x' * (i % 10 == 0)},C-{i},Activo\n" for i in range(60)))
+    damaged = tables.damaged_records(spark, tmp_dir, "Clientes")
+    assert damaged.rdd.getNumPartitions() > 5
+    assert sorted((r.row_text, r.reason) for r in damaged.collect()) == sorted((f"{i}x", "row_seq") for i in range(0, 60, 10))
+    assert tables.read_table(spark, tmp_dir, "Clientes", "csv").count() == 54
