@@ -59,21 +59,23 @@ def current(spark: SparkSession, log: str, keys: list[str]) -> DataFrame:
     return latest(changes(spark, log), keys).drop("batch")
 
 
-def merge(spark: SparkSession, log: str, keys: list[str], before: int) -> None:
+def merge(spark: SparkSession, log: str, keys: list[str], before: int, folders_by: str | None = None) -> None:
     """Writes a new base of all batches before the given one, unless there is one already."""
     rows, done = changes(spark, log), merged_to(spark, log)
     if rows is None or (done is not None and done >= before - 1):
         return
-    latest(rows.where(F.col("batch") < before), keys).write.mode("overwrite").parquet(f"{log}/_merged/{before - 1}")
+    latest(rows.where(F.col("batch") < before), keys).write.mode("overwrite").parquet(f"{log}/_merged/{before - 1}", partitionBy=folders_by)
     spark.createDataFrame([(before - 1,)], "batch int").write.mode("append").parquet(f"{log}/_merges")
 
 
-def write_changes(df: DataFrame, log: str, batch_id: int, keys: list[str]) -> None:
+def write_changes(df: DataFrame, log: str, batch_id: int, keys: list[str], folders_by: str | None = None) -> None:
     """Stores one batch's changed rows; a replay of the batch overwrites them.
 
+    With folders_by, the rows of each value of that column lie apart, so that readers of one value skip the others.
+
     Every MERGE_EVERY batches, those before this one are merged first. They are
     complete by then, so a replay never changes what a base holds.
     """
     if batch_id and batch_id % MERGE_EVERY == 0:
-        merge(df.sparkSession, log, keys, batch_id)
-    df.write.mode("overwrite").parquet(f"{log}/batch={batch_id:012d}")
+        merge(df.sparkSession, log, keys, batch_id, folders_by)
+    df.write.mode("overwrite").parquet(f"{log}/batch={batch_id:012d}", partitionBy=folders_by)

@@ -21,7 +21,7 @@ from retentio.session import bounded_broadcast, scratch_dir
 from retentio.sources import tables as src
 from retentio.sources.conform import conform
 from retentio.streaming.changelog import changes, current, write_changes
-from retentio.streaming.refresh import (received_path, received_tables, sheets_stream, store_batch, table_stream)
+from retentio.streaming.refresh import (received_rows, received_tables, sheets_stream, store_batch, table_stream)
 
 
 def _start(frame: DataFrame, process, checkpoint: str, available_now: bool, every: str,
@@ -158,7 +158,7 @@ def response_ingest_stream(spark: SparkSession, root: str, out: str, checkpoint:
             batch.unpersist()
 
     def resolve(batch: DataFrame, batch_id: int) -> None:
-        store_batch(batch, out, batch_id, columns)
+        store_batch(batch, out, batch_id)
         got = received_tables(spark, out, columns)
         if got["Respuestas"] is None:
             return
@@ -169,7 +169,7 @@ def response_ingest_stream(spark: SparkSession, root: str, out: str, checkpoint:
                          .select("ID_Pregunta").distinct())
         affected = new
         if batch_id:
-            earlier = changes(spark, received_path(out, "Respuestas")).where(F.col("batch") < batch_id).select(*columns["Respuestas"])
+            earlier = received_rows(spark, out, "Respuestas").where(F.col("batch") < batch_id).select(*columns["Respuestas"])
             revised = (earlier.join(bounded_broadcast(new_surveys), "ID_Encuesta", "left_semi")
                        .unionByName(earlier.join(bounded_broadcast(new_questions), "ID_Pregunta", "left_semi")))
             affected = new.unionByName(revised).dropDuplicates(["row_seq"])

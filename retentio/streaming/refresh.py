@@ -138,20 +138,30 @@ def sheets_stream(spark: SparkSession, root: str, sheets: tuple[str, ...] = SHEE
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def received_path(out_root: str, table: str) -> str:
-    return f"{out_root}/received/{table}"
+def received_path(out_root: str) -> str:
+    return f"{out_root}/received_rows"
 
 
-def store_batch(batch: DataFrame, out_root: str, batch_id: int, columns: dict[str, list[str]]) -> None:
-    """Adds each sheet's rows of one micro-batch to its own log."""
-    for table, cols in columns.items():
-        write_changes(batch.filter(F.col("_sheet") == table).select(*cols), received_path(out_root, table), batch_id, [])
+def store_batch(batch: DataFrame, out_root: str, batch_id: int) -> None:
+    """Adds the rows of one micro-batch to the log, each sheet's in folders of its own."""
+    write_changes(batch, received_path(out_root), batch_id, [], "_sheet")
 
 
-def received_tables(spark: SparkSession, out_root: str, columns: dict[str, list[str]]) -> dict[str, DataFrame]:
+def received_rows(spark: SparkSession, out_root: str, table: str) -> DataFrame | None:
+    """All rows received so far of a sheet, each with its batch, or None."""
+    log = changes(spark, received_path(out_root))
+    # Streams begun when every sheet had a log of its own go on with those rows too.
+    earlier = changes(spark, f"{out_root}/received/{table}")
+    if log is None or earlier is None:
+        return earlier if log is None else log.where(F.col("_sheet") == table)
+    earlier = earlier.where(F.col("batch") < log.agg(F.min("batch")).first()[0])
+    return log.where(F.col("_sheet") == table).select(*earlier.columns).unionByName(earlier)
+
+
+def received_tables(spark: SparkSession, out_root: str, columns: dict[str, list[str]]) -> dict[str, DataFrame | None]:
     """All rows received so far of each sheet, None for a sheet without any."""
-    found = {table: changes(spark, received_path(out_root, table)) for table in columns}
-    return {table: rows.select(*columns[table]) if rows is not None else None for table, rows in found.items()}
+    found = {table: received_rows(spark, out_root, table) for table in columns}
+    return {table: rows.select(*columns[table]) if rows is not None and not rows.isEmpty() else None for table, rows in found.items()}
 
 
 def refresh_stream(spark: SparkSession, source_root: str, out_root: str, checkpoint: str,
@@ -165,13 +175,9 @@ def refresh_stream(spark: SparkSession, source_root: str, out_root: str, checkpo
     columns = {t: src.sheet_schema(spark, source_root, t, fmt).names for t in SHEETS}
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            store_batch(batch, out_root, batch_id, columns)
-        finally:
-            batch.unpersist()
+        store_batch(batch, out_root, batch_id)
         received = received_tables(spark, out_root, columns)
-        if any(df is None or df.isEmpty() for df in received.values()):
+        if any(df is None for df in received.values()):
             return
         tables = src.tables_from_frames(received["Clientes"], received["Interacciones"],
                                         received["Encuestas"], received["Preguntas"], received["Respuestas"])

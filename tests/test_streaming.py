@@ -205,3 +205,29 @@ def test_refresh_stream_restart_loses_nothing(spark, sf0001, tmp_dir):
     got = rows_of(refresh.read_output(spark, out, "scores"))
     want = rows_of(ChurnRun(spark, src.load_tables(spark, sf0001), **options).churn_scores())
     assert_same_rows(got, want, ["row_seq"], rel=1e-9)
+
+
+def test_a_batch_is_taken_in_by_one_write_and_older_logs_still_count(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(changelog, "MERGE_EVERY", 2)
+    columns, read = {"Clientes": ["row_seq", "Estado"], "Encuestas": ["row_seq", "Etapa"], "Preguntas": ["row_seq"]}, spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    def batch(k):
+        rows = [(k, "Clientes", "Activo", None), (k, "Encuestas", None, "Incidente"), (k + 10, "Encuestas", None, None)]
+        frame = spark.createDataFrame(rows, "row_seq long, _sheet string, Estado string, Etapa string")
+        return frame.mapInPandas(seen, frame.schema)
+
+    for k in (0, 1):
+        changelog.write_changes(spark.createDataFrame([(k, "Activo")], "row_seq long, Estado string"), f"{tmp_dir}/received/Clientes", k, [])
+    # Batch 1 had been begun before, and is replayed.
+    for k in (1, 2, 3, 4, 4):
+        refresh.store_batch(batch(k), tmp_dir, k)
+    assert read.value == 5 * 3
+    got = refresh.received_tables(spark, tmp_dir, columns)
+    assert sorted(map(tuple, got["Clientes"].collect())) == [(k, "Activo") for k in range(5)]
+    assert sorted(r.row_seq for r in got["Encuestas"].collect()) == [1, 2, 3, 4, 11, 12, 13, 14]
+    assert got["Preguntas"] is None
