@@ -41,12 +41,12 @@ def snapshot_stream(spark: SparkSession, inbox: str, out_root: str, checkpoint:
         if newest is None:
             return
         root, fmt = newest["snapshot"], src.source_format(spark, newest["snapshot"])
-        report = src.source_report(spark, root, fmt)
-        if not report[0]["run_ok"]:
-            rejected = src.report_frame(spark, report).withColumns({"snapshot": F.lit(root), "announced_at": F.lit(newest["announced_at"])})
+        tables = src.complete_tables(spark, root, fmt)
+        if tables is None:
+            rejected = src.report_frame(spark, src.source_report(spark, root, fmt)).withColumns({"snapshot": F.lit(root), "announced_at": F.lit(newest["announced_at"])})
             rejected.write.mode("overwrite").parquet(f"{out_root}/_rejected/batch={batch_id:012d}")
             return
-        run = ChurnRun(spark, src.load_tables(spark, root, fmt, check=False), **(run_options or {}))
+        run = ChurnRun(spark, tables, **(run_options or {}))
         publish_run(run, out_root, new_run_id(newest["announced_at"]), newest["announced_at"], keep)
         run.release()
 

@@ -53,3 +53,18 @@ def test_edits_deletions_bad_and_late_snapshots(spark, sf0001, tmp_dir):
     assert_same_rows(after(broken, 3), want, ["row_seq"])
     rejected = spark.read.parquet(f"{out}/_rejected").where("status <> 'ok'").collect()
     assert [(r.snapshot, r.table_name, r.status) for r in rejected] == [(broken, "Respuestas", "missing")]
+
+
+def test_a_complete_snapshot_is_accepted_without_counting_its_rows(spark, sf0001, tmp_dir, monkeypatch):
+    whole = deliver(spark, sf0001, f"{tmp_dir}/whole")
+    empty = deliver(spark, sf0001, f"{tmp_dir}/empty", lambda name, sheet: sheet.limit(0) if name == "preguntas" else sheet)
+    missing = deliver(spark, sf0001, f"{tmp_dir}/missing", lambda name, sheet: None if name == "encuestas" else sheet)
+    reported, published = [], []
+    report = src.source_report
+    monkeypatch.setattr(src, "source_report", lambda spark, root, fmt: reported.append(root) or report(spark, root, fmt))
+    monkeypatch.setattr(snapshots, "publish_run", lambda run, *_: published.append(run.tables.clientes.count()))
+    for snapshot in (whole, empty, missing):
+        snapshots.announce(spark, f"{tmp_dir}/inbox", snapshot)
+        snapshots.snapshot_stream(spark, f"{tmp_dir}/inbox", f"{tmp_dir}/out", f"{tmp_dir}/checkpoint", available_now=True).awaitTermination()
+    assert reported == [empty, missing]
+    assert published == [spark.read.parquet(f"{sf0001}/clientes.parquet").count()]
